@@ -25,6 +25,8 @@ from recolens.operators.cooccurrence import (
 )
 from recolens.operators.topk import top_k_per_group
 from recolens.params import DatasetParams, as_date
+from recolens.plans.edges import recommendation_edges_job
+from recolens.plans.leaning import channel_leaning_job
 from recolens.plans.shares import shares_for
 
 CO_AUDIENCE_COLUMNS = ["creation_date", "channel_1", "channel_2", "common_users_count"]
@@ -269,8 +271,6 @@ def top_co_audience_partners_job(spark: SparkSession, root: str, k: int = 10, **
 
 
 def recommended_pair_audience_job(spark: SparkSession, root: str, **kw) -> DataFrame:
-    from recolens.plans.edges import recommendation_edges_job
-
     p = _params(**{**dict(start="2019-10-20", end="2020-02-20", window_days=60, offset_days=0, host="www.video.example", param="v"), **kw})
     edges = recommendation_edges_job(spark, root, p.start, p.end)
     return recommended_pair_audience(edges, shares_for(spark, root, p), p)
@@ -343,3 +343,69 @@ def approx_co_audience_job(spark: SparkSession, root: str, sample_percent: int =
     p = _params(**{**dict(start="2019-10-20", end="2020-02-20", window_days=60, offset_days=0, host="www.video.example", param="v"), **kw})
     return approx_co_audience(shares_for(spark, root, p), p, sample_percent)
 
+
+
+def channel_leaning_inferred(
+    shares: DataFrame, labels: DataFrame, first, last, holdout_percent: int = 20
+) -> DataFrame:
+    """Leaning predicted from co-audience with labelled channels (weighted vote).
+
+    Each labelled channel gets one label over the period: the label of the
+    majority of its labelled days, 'LEFT' on a tie (the dataset's conflict
+    rule). A hash of the channel id holds out ``holdout_percent`` of the
+    labelled channels; the rest are the training labels. Every channel that
+    is unlabelled or held out is scored by its common users with the
+    training channels over the whole share period [first, last]:
+    right_weight and left_weight sum those common users per label, the
+    prediction is the heavier label ('LEFT' on a tie) and confidence its
+    share of the total weight. Held-out rows carry their known label, so
+    the held-out accuracy of the rule can be read off the output.
+    """
+    per_channel = labels.groupBy("channel_id").agg(
+        F.sum(F.when(F.col("political_leaning") == "RIGHT", 1).otherwise(0)).alias("r"),
+        F.sum(F.when(F.col("political_leaning") == "LEFT", 1).otherwise(0)).alias("l"),
+    )
+    known = per_channel.select(
+        "channel_id",
+        F.when(F.col("r") > F.col("l"), F.lit("RIGHT")).otherwise(F.lit("LEFT")).alias("known_leaning"),
+        (F.pmod(F.xxhash64("channel_id"), F.lit(100)) < F.lit(holdout_percent)).alias("held_out"),
+    )
+    train = known.where(~F.col("held_out")).select(
+        F.col("channel_id").alias("item_2"), F.col("known_leaning").alias("neighbour_leaning")
+    )
+    first, last = as_date(first), as_date(last)
+    iv = share_intervals(shares, last, last, (last - first).days + 1)
+    pairs = mirror_pairs(co_audience_segments(iv), "common_users_count")
+    votes = pairs.join(train, "item_2").groupBy(F.col("item_1").alias("channel_id")).agg(
+        F.sum(F.when(F.col("neighbour_leaning") == "RIGHT", F.col("common_users_count")).otherwise(0)).cast("long").alias("right_weight"),
+        F.sum(F.when(F.col("neighbour_leaning") == "LEFT", F.col("common_users_count")).otherwise(0)).cast("long").alias("left_weight"),
+    )
+    scored = votes.join(known, "channel_id", "left").where(
+        F.col("known_leaning").isNull() | F.col("held_out")
+    )
+    total = F.col("right_weight") + F.col("left_weight")
+    predicted = F.when(F.col("right_weight") > F.col("left_weight"), F.lit("RIGHT")).otherwise(F.lit("LEFT"))
+    return scored.select(
+        "channel_id",
+        predicted.alias("predicted_leaning"),
+        "right_weight",
+        "left_weight",
+        (F.greatest("right_weight", "left_weight") / total).alias("confidence"),
+        F.col("known_leaning"),
+        F.when(F.col("known_leaning").isNull(), F.lit("unlabelled")).otherwise(F.lit("held_out")).alias("role"),
+    )
+
+
+def channel_leaning_inferred_job(
+    spark: SparkSession,
+    root: str,
+    start="2019-10-20",
+    end="2020-02-20",
+    window_days: int = 60,
+    host: str = "www.video.example",
+    param: str = "v",
+    anchor: str = "UCo0Z_DPFbTZAbuMzMXgduhE",
+) -> DataFrame:
+    p = DatasetParams(start=start, end=end, window_days=window_days, host=host, param=param, anchor=anchor)
+    labels = channel_leaning_job(spark, root, start, end, anchor).where(F.col("channel_id").isNotNull())
+    return channel_leaning_inferred(shares_for(spark, root, p), labels, p.share_first, p.share_last)

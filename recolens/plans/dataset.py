@@ -74,9 +74,16 @@ def triple_facts(
     labels: DataFrame | None,
     stats: DataFrame | None,
     params: DatasetParams,
+    audience: DataFrame | None = None,
 ) -> DataFrame:
-    """All enrichment columns per distinct (day, c1 = seed channel, c2 = recommended channel)."""
-    if shares is not None:
+    """All enrichment columns per distinct (day, c1 = seed channel, c2 = recommended channel).
+
+    ``audience`` may hold precomputed audience lookups per triple (for
+    example a staged table); otherwise they are computed from ``shares``.
+    """
+    if audience is not None:
+        t = audience
+    elif shares is not None:
         t = edge_audience_lookups(edges, shares, params)
     else:
         t = edges.select(
@@ -103,9 +110,10 @@ def enrich_edges(
     shares: DataFrame | None = None,
     labels: DataFrame | None = None,
     stats: DataFrame | None = None,
+    audience: DataFrame | None = None,
 ) -> DataFrame:
     """Edges with the requested enrichments, joined back null-safe on the channels."""
-    facts = triple_facts(edges, shares, labels, stats, params)
+    facts = triple_facts(edges, shares, labels, stats, params, audience)
     cond = (
         (edges["recommendation_date"] == facts["day"])
         & edges["seed_channel_id"].eqNullSafe(facts["c1"])

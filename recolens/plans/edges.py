@@ -299,3 +299,30 @@ def most_recommended_videos_job(
     return top.select(
         "recommendation_date", F.col("position").cast("int"), "recommended_video_id", "seed_count", "best_rank"
     )
+
+
+def approx_most_recommended_videos_job(
+    spark: SparkSession, root: str, start="2019-10-20", end="2020-02-20", k: int = 20, relative_sd: float = 0.01
+) -> DataFrame:
+    """Per day, the k videos with the most distinct seeds, by estimated seed counts.
+
+    Distinct seeds per (day, video) are estimated with HyperLogLog++ sketches
+    that are merged map-side, so no (day, video, seed) triple is shuffled.
+    With a relative standard deviation of 1% an estimate is within 5% of
+    the exact count with overwhelming probability, and estimates are
+    deterministic. The top k per day are then picked in two phases.
+    """
+    e = _edges_job(spark, root, DatasetParams(start=start, end=end))
+    est = e.groupBy("recommendation_date", "recommended_video_id").agg(
+        F.approx_count_distinct("seed_video_id", relative_sd).cast("double").alias("seed_count_estimate")
+    )
+    top = top_k_per_group(
+        est,
+        ["recommendation_date"],
+        [F.col("seed_count_estimate").desc(), F.col("recommended_video_id").asc()],
+        k,
+        salt_on=["recommended_video_id"],
+    )
+    return top.select(
+        "recommendation_date", F.col("position").cast("int"), "recommended_video_id", "seed_count_estimate"
+    )

@@ -51,8 +51,8 @@ def publish_enhanced_view(spark: SparkSession, snapshots: DataFrame, name: str =
     return spark.table(name)
 
 
-def channel_daily_stats(snapshots: DataFrame, start, end) -> DataFrame:
-    """Deltas over the whole history, then the date range; fails on a duplicate (day, channel).
+def channel_daily_stats_unchecked(snapshots: DataFrame, start, end) -> DataFrame:
+    """Deltas over the whole history, then the date range, without the key check.
 
     The date filter sits above the window, so the first day in range still
     sees an earlier snapshot. Only ``creation_date <= end`` is safe to push
@@ -60,8 +60,16 @@ def channel_daily_stats(snapshots: DataFrame, start, end) -> DataFrame:
     is applied at the scan.
     """
     history = snapshots.where(F.col("creation_date") <= F.lit(as_date(end)))
-    ranged = scan_date_range(enhanced_channel_stats(history), "creation_date", start, end)
-    return enforce_unique_key(ranged, STATS_KEY, "channel_daily_stats")
+    return scan_date_range(enhanced_channel_stats(history), "creation_date", start, end)
+
+
+def channel_daily_stats(snapshots: DataFrame, start, end) -> DataFrame:
+    """Daily statistics in range; the query fails on a duplicate (day, channel).
+
+    The key-check window is partitioned by (day, channel), which the delta
+    window's partitioning by channel already satisfies: no extra shuffle.
+    """
+    return enforce_unique_key(channel_daily_stats_unchecked(snapshots, start, end), STATS_KEY, "channel_daily_stats")
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
