@@ -1,7 +1,7 @@
 -- Host and first video parameter of every resolution, with java.net.URI rules:
 -- an invalid URI (white space or other illegal characters, a bad percent
--- escape, an empty authority) has neither; a relative URI has no host.
-WITH link_check AS (
+-- escape, an empty authority, a bad scheme) has neither; a relative URI has no host.
+link_check AS (
   SELECT url, validated_url,
     validated_url IS NOT NULL
       AND NOT regexp_matches(validated_url, '[\s<>"{}|\\^`\[\]]')

@@ -1,10 +1,2 @@
--- include: user_channel_shares
-, calendar AS (
-  SELECT CAST(d AS DATE) AS d FROM range(DATE '2019-10-20', DATE '2020-02-21', INTERVAL 1 DAY) t(d)
-)
-SELECT c.d AS creation_date, a.channel_id AS channel_1, b.channel_id AS channel_2,
-  CAST(count(DISTINCT a.user_id) AS BIGINT) AS common_users_count
-FROM calendar c
-JOIN shares a ON a.creation_date BETWEEN c.d - 59 AND c.d
-JOIN shares b ON b.user_id = a.user_id AND b.creation_date BETWEEN c.d - 59 AND c.d
-GROUP BY 1, 2, 3
+-- needs: co_audience
+SELECT creation_date, channel_1, channel_2, common_users_count FROM co_audience
