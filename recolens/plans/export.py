@@ -351,23 +351,29 @@ def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params:
     _mark_done(spark, table, _day_range(first, last))
 
 
-def dataset_daily_incremental_job(
-    spark: SparkSession, root: str, table: str | None = None, days_per_run: int = 31, **kw
-) -> DataFrame:
-    """Bring a stored dataset table up to date, run by run, then read it back.
+def refresh_dataset_table(
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_run: int = 31
+) -> None:
+    """Bring a stored dataset table up to date for [start, end], run by run.
 
     Days already marked done are reused; the others are computed in runs of
     up to ``days_per_run`` consecutive days, each run one Spark job that
     replaces exactly its days' partitions. A daily schedule is the case
     days_per_run = 1.
     """
-    params, _ = _export_params(kw)
-    table = table or fresh_dir(spark, "dataset-table")
-    src = load_inputs(spark, root)
     done = _days_done(spark, table)
     todo = [d for d in _day_range(params.start, params.end) if d not in done]
     for chunk in _runs(todo, days_per_run):
         refresh_dataset_days(spark, src, params, table, chunk[0], chunk[-1])
+
+
+def dataset_daily_incremental_job(
+    spark: SparkSession, root: str, table: str | None = None, days_per_run: int = 31, **kw
+) -> DataFrame:
+    """Refresh the stored dataset table over the range, then read it back."""
+    params, _ = _export_params(kw)
+    table = table or fresh_dir(spark, "dataset-table")
+    refresh_dataset_table(spark, load_inputs(spark, root), params, table, days_per_run)
     return read_day_table(spark, table, params.start, params.end, DATASET_SCHEMA, "recommendation_date")
 
 
@@ -401,9 +407,9 @@ CO_AUDIENCE_SCHEMA = T.StructType(
 )
 
 
-def co_audience_daily_append_job(
-    spark: SparkSession, root: str, table: str | None = None, days_per_step: int = 16, **kw
-) -> DataFrame:
+def append_co_audience_days(
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_step: int = 16
+) -> None:
     """Append each day's trailing-window co-audience to a day-partitioned table.
 
     Days d run from start to end in order, in steps of up to
@@ -412,13 +418,9 @@ def co_audience_daily_append_job(
     those) and then marks them done. A restart resumes at the first day not
     marked done. The table is created on the first write.
     """
-    params, _ = _export_params(kw)
-    table = table or fresh_dir(spark, "co-audience-table")
-    src = load_inputs(spark, root)
     done = _days_done(spark, table)
     shift = dt.timedelta(days=params.offset_days)
-    days = _day_range(params.start, params.end)
-    todo = [d for d in days if (d + shift) not in done]
+    todo = [d for d in _day_range(params.start, params.end) if (d + shift) not in done]
     for chunk in _runs(todo, days_per_step):
         p = params.with_(start=chunk[0], end=chunk[-1])
         shares = user_channel_shares(
@@ -426,4 +428,13 @@ def co_audience_daily_append_job(
         )
         write_day_partitions(channel_co_audience(shares, p), table, "creation_date")
         _mark_done(spark, table, [d + shift for d in chunk])
+
+
+def co_audience_daily_append_job(
+    spark: SparkSession, root: str, table: str | None = None, days_per_step: int = 16, **kw
+) -> DataFrame:
+    """Run the day-by-day co-audience append over the range and read the table back."""
+    params, _ = _export_params(kw)
+    table = table or fresh_dir(spark, "co-audience-table")
+    append_co_audience_days(spark, load_inputs(spark, root), params, table, days_per_step)
     return read_day_table(spark, table, params.label_first, params.label_last, CO_AUDIENCE_SCHEMA, "creation_date")
