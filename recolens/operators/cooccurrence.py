@@ -178,6 +178,13 @@ def interval_pairs(
         F.col("lo").alias("lo_2"),
         F.col("hi").alias("hi_2"),
     )
+    # The join's input is small next to its output (pairs grow with the square
+    # of a member's intervals), so both sides are hash-partitioned on the join
+    # key into the session's shuffle partition count: adaptive execution
+    # would otherwise coalesce them by input size into a few tasks.
+    n = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(n, "m", "salt")
+    right = right.repartition(n, "m", "salt")
     joined = left.join(right, ["m", "salt"]).where(
         (F.col("item_1") < F.col("item_2")) & (F.col("lo_1") <= F.col("hi_2")) & (F.col("lo_2") <= F.col("hi_1"))
     )

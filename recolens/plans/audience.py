@@ -28,6 +28,7 @@ from recolens.params import DatasetParams, as_date
 from recolens.plans.edges import recommendation_edges_job
 from recolens.plans.leaning import channel_leaning_job
 from recolens.plans.shares import shares_for
+from recolens.session import cut_lineage
 
 CO_AUDIENCE_COLUMNS = ["creation_date", "channel_1", "channel_2", "common_users_count"]
 
@@ -159,14 +160,13 @@ def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetPa
     function, which needs no self-join. Lookups are by the recommendation
     day itself; labels exist only for [start+offset, end+offset].
     """
-    iv = share_intervals(shares, params.label_first, params.label_last, params.window_days)
-    triples = (
+    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days))
+    triples = cut_lineage(
         edges.select(
             F.col("recommendation_date").alias("day"),
             F.col("seed_channel_id").alias("c1"),
             F.col("recommended_channel_id").alias("c2"),
-        )
-        .distinct()
+        ).distinct()
     )
     known = triples.where(F.col("c1").isNotNull() & F.col("c2").isNotNull())
     pairs = known.select(F.col("c1").alias("item_1"), F.col("c2").alias("item_2"))
@@ -205,17 +205,32 @@ def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetPa
 
 
 def recommended_pair_audience(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> DataFrame:
-    """Co-audience rows only for the triples the edges need (pairs and both diagonals)."""
-    look = edge_audience_lookups(edges.where(F.col("seed_channel_id").isNotNull() & F.col("recommended_channel_id").isNotNull()), shares, params)
-    pair = look.select("day", "c1", "c2", F.col("common_user_count").alias("n"))
-    d1 = look.select("day", F.col("c1"), F.col("c1").alias("c2"), F.col("seed_user_count").alias("n"))
-    d2 = look.select("day", F.col("c2").alias("c1"), F.col("c2"), F.col("recommended_user_count").alias("n"))
-    allrows = pair.unionByName(d1).unionByName(d2).where(F.col("n").isNotNull()).distinct()
-    return allrows.select(
-        F.col("day").alias("creation_date"),
-        F.col("c1").alias("channel_1"),
-        F.col("c2").alias("channel_2"),
-        F.col("n").alias("common_users_count"),
+    """Co-audience rows only for the triples the edges need (pairs and both diagonals).
+
+    Each looked-up triple yields its pair row and the two diagonal rows in
+    one pass (an explode), then duplicates across triples are removed.
+    """
+    known = edges.where(F.col("seed_channel_id").isNotNull() & F.col("recommended_channel_id").isNotNull())
+    look = edge_audience_lookups(known, shares, params)
+    rows = look.select(
+        "day",
+        F.explode(
+            F.array(
+                F.struct(F.col("c1").alias("a"), F.col("c2").alias("b"), F.col("common_user_count").alias("n")),
+                F.struct(F.col("c1").alias("a"), F.col("c1").alias("b"), F.col("seed_user_count").alias("n")),
+                F.struct(F.col("c2").alias("a"), F.col("c2").alias("b"), F.col("recommended_user_count").alias("n")),
+            )
+        ).alias("r"),
+    )
+    return (
+        rows.where(F.col("r.n").isNotNull())
+        .select(
+            F.col("day").alias("creation_date"),
+            F.col("r.a").alias("channel_1"),
+            F.col("r.b").alias("channel_2"),
+            F.col("r.n").alias("common_users_count"),
+        )
+        .distinct()
     )
 
 

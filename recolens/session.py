@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: UTC days, adaptive execution with skew-join
 # splitting and partition coalescing, and Parquet with zstd.
@@ -52,3 +52,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate result feeds several branches of a plan: the
+    branches then read the stored copy instead of each carrying (and
+    re-planning) the whole lineage, and a lost executor re-reads the copy
+    instead of recomputing it. The copy lives under ``work_root``.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
