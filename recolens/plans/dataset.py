@@ -240,3 +240,17 @@ def leaning_flow_job(spark: SparkSession, root: str, **kw) -> DataFrame:
     return ds.groupBy("recommendation_date", "seed_political_leaning", "recommended_political_leaning").agg(
         F.count(F.lit(1)).alias("edge_count")
     )
+
+
+def recommendation_leaning_by_rank_job(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Per day and rank, edge counts by (seed leaning, recommended leaning).
+
+    Shows whether the top positions of the related lists cross leanings
+    more or less often than lower ones. NULL leanings are their own group.
+    """
+    params = _p(**kw)
+    edges, _, labels, _ = dataset_parts(load_inputs(spark, root), params)
+    ds = enrich_edges(edges, params, labels=labels)
+    return ds.groupBy("recommendation_date", "rank", "seed_political_leaning", "recommended_political_leaning").agg(
+        F.count(F.lit(1)).alias("edge_count")
+    )

@@ -302,19 +302,21 @@ def most_recommended_videos_job(
 
 
 def approx_most_recommended_videos_job(
-    spark: SparkSession, root: str, start="2019-10-20", end="2020-02-20", k: int = 20, relative_sd: float = 0.01
+    spark: SparkSession, root: str, start="2019-10-20", end="2020-02-20", k: int = 20, lg_config_k: int = 16
 ) -> DataFrame:
     """Per day, the k videos with the most distinct seeds, by estimated seed counts.
 
-    Distinct seeds per (day, video) are estimated with HyperLogLog++ sketches
-    that are merged map-side, so no (day, video, seed) triple is shuffled.
-    With a relative standard deviation of 1% an estimate is within 5% of
-    the exact count with overwhelming probability, and estimates are
-    deterministic. The top k per day are then picked in two phases.
+    Distinct seeds per (day, video) are estimated with HLL sketches that are
+    merged map-side, so no (day, video, seed) triple is shuffled; each
+    group's state is bounded by the sketch size however popular the video.
+    Small sets are kept as exact coupon lists by the sketch and large ones
+    have a relative standard error of about 0.4% at lg_config_k = 16;
+    estimates are deterministic. The top k per day are then picked in two
+    phases.
     """
     e = _edges_job(spark, root, DatasetParams(start=start, end=end))
     est = e.groupBy("recommendation_date", "recommended_video_id").agg(
-        F.approx_count_distinct("seed_video_id", relative_sd).cast("double").alias("seed_count_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("seed_video_id", lg_config_k)).cast("double").alias("seed_count_estimate")
     )
     top = top_k_per_group(
         est,
