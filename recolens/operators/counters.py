@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lag_or_self(col: str, key: Sequence[str], order: str) -> Column:
+def lag_or_self(col: str, key: Sequence[str], order: str | Sequence) -> Column:
     """Previous row's value in the key's order; a first row gets its own value.
 
-    A previous NULL stays NULL.
+    A previous NULL stays NULL. ``order`` is one column or a list of sort
+    columns; give a total order within the key for a repeatable result.
     """
-    w = Window.partitionBy(*key).orderBy(order)
+    w = Window.partitionBy(*key).orderBy(*([order] if isinstance(order, str) else order))
     return F.expr(f"lag(`{col}`, 1, `{col}`)").over(w)
 
 

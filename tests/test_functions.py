@@ -69,3 +69,37 @@ def test_fill_missing_only_nulls(spark):
     assert [r.x for r in fill_missing(df, "x", 0).orderBy("k").collect()] == [0, 5]
     assert [r.y for r in fill_missing(df, "y", "z").collect()] == ["z", "z"]
     assert F is not None
+
+
+def test_conform_schema_blank_and_types(spark):
+    from pyspark.sql import types as T
+
+    from recolens.operators.schema import conform_schema
+
+    schema = T.StructType(
+        [
+            T.StructField("n", T.LongType()),
+            T.StructField("d", T.DateType()),
+            T.StructField("s", T.StringType()),
+        ]
+    )
+    df = spark.createDataFrame(
+        [("12", "2020-01-02", ""), ("", "", "x"), (None, None, None)], "a string, d string, s string"
+    )
+    out = conform_schema(df, schema, {"n": "a"})
+    assert out.schema == schema
+    rows = [tuple(r) for r in out.collect()]
+    import datetime as dt
+
+    assert rows == [(12, dt.date(2020, 1, 2), ""), (None, None, "x"), (None, None, None)]
+
+
+def test_conform_schema_rejects_bad_numbers(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from recolens.operators.schema import conform_schema
+
+    df = spark.createDataFrame([("12x",)], "a string")
+    with pytest.raises(Exception):
+        conform_schema(df, T.StructType([T.StructField("a", T.LongType())])).collect()
