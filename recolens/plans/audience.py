@@ -160,13 +160,14 @@ def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetPa
     function, which needs no self-join. Lookups are by the recommendation
     day itself; labels exist only for [start+offset, end+offset].
     """
-    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days))
+    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
     triples = cut_lineage(
         edges.select(
             F.col("recommendation_date").alias("day"),
             F.col("seed_channel_id").alias("c1"),
             F.col("recommended_channel_id").alias("c2"),
-        ).distinct()
+        ).distinct(),
+        "edge-triples",
     )
     known = triples.where(F.col("c1").isNotNull() & F.col("c2").isNotNull())
     pairs = known.select(F.col("c1").alias("item_1"), F.col("c2").alias("item_2"))

@@ -27,6 +27,7 @@ from recolens.plans.edges import EDGE_COLUMNS, EDGE_KEY, recommendation_edges
 from recolens.plans.leaning import channel_label_daily, channel_leaning
 from recolens.plans.shares import user_channel_shares
 from recolens.plans.stats import STAT_FIELDS, channel_daily_stats
+from recolens.session import cut_lineage
 from recolens.sources.tables import read_sources
 
 AUDIENCE_COLUMNS = ["seed_user_count", "recommended_user_count", "common_user_count"]
@@ -138,9 +139,15 @@ def dataset_parts(src: dict[str, DataFrame], params: DatasetParams):
 
 
 def recommendation_dataset(src: dict[str, DataFrame], params: DatasetParams) -> DataFrame:
-    """The 31-column dataset from the seven source DataFrames."""
+    """The 31-column dataset from the seven source DataFrames.
+
+    The edges are read twice (for their distinct channel triples and for the
+    final join), so they are stored once in the shared work folder: the
+    largest source table is scanned, joined and key-checked one time, and a
+    lost executor re-reads the stored edges instead of redoing those joins.
+    """
     edges, shares, labels, stats = dataset_parts(src, params)
-    return assemble(edges, shares, labels, stats, params)
+    return assemble(cut_lineage(edges, "recommendation-edges"), shares, labels, stats, params)
 
 
 def assemble(edges: DataFrame, shares: DataFrame, labels: DataFrame, stats: DataFrame, params: DatasetParams) -> DataFrame:

@@ -15,7 +15,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +27,7 @@ from recolens.plans.edges import EDGE_KEY, unchecked_edges
 from recolens.plans.leaning import channel_label_daily, channel_leaning
 from recolens.plans.shares import user_channel_shares
 from recolens.plans.stats import STATS_KEY, channel_daily_stats_unchecked
-from recolens.session import fresh_dir
+from recolens.session import cut_lineage, fresh_dir
 
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 
@@ -177,27 +176,24 @@ def export_dataset(
 ) -> str:
     """Build the dataset, check both keys, then publish one snapshot.
 
-    Edges and daily statistics are persisted (memory, then disk) so the key
-    checks and the final write read them once; a lost executor only
-    recomputes its own partitions from lineage.
+    Edges and daily statistics are stored once in the shared work folder, so
+    the key checks and the final write read the stored rows instead of
+    recomputing them, and a lost executor re-reads them instead of redoing
+    the joins and windows that made them.
     """
-    edges_raw = unchecked_edges(src["related_videos"], src["videos"], src["categories"], params.start, params.end)
-    edges = edges_raw.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = channel_daily_stats_unchecked(src["channel_snapshots"], params.start, params.end).persist(
-        StorageLevel.MEMORY_AND_DISK
+    edges = cut_lineage(
+        unchecked_edges(src["related_videos"], src["videos"], src["categories"], params.start, params.end),
+        "export-edges",
     )
-    try:
-        assert_unique_key(edges, EDGE_KEY, "recommendation_edges")
-        assert_unique_key(stats, STATS_KEY, "channel_daily_stats")
-        shares = user_channel_shares(
-            src["user_urls"], src["resolved_urls"], src["videos"], params.share_first, params.share_last, params.host, params.param
-        )
-        labels = channel_label_daily(channel_leaning(src["channel_relations"], params.anchor, params.start, params.end))
-        dataset = assemble(edges, shares, labels, stats, params)
-        return export_snapshot(spark, dataset, output_root, fmt, run_time)
-    finally:
-        edges.unpersist()
-        stats.unpersist()
+    stats = cut_lineage(channel_daily_stats_unchecked(src["channel_snapshots"], params.start, params.end), "export-stats")
+    assert_unique_key(edges, EDGE_KEY, "recommendation_edges")
+    assert_unique_key(stats, STATS_KEY, "channel_daily_stats")
+    shares = user_channel_shares(
+        src["user_urls"], src["resolved_urls"], src["videos"], params.share_first, params.share_last, params.host, params.param
+    )
+    labels = channel_label_daily(channel_leaning(src["channel_relations"], params.anchor, params.start, params.end))
+    dataset = assemble(edges, shares, labels, stats, params)
+    return export_snapshot(spark, dataset, output_root, fmt, run_time)
 
 
 def _export_params(kw) -> tuple[DatasetParams, dict]:

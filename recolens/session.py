@@ -54,13 +54,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and continue from it.
 
     Used where one intermediate result feeds several branches of a plan: the
     branches then read the stored copy instead of each carrying (and
     re-planning) the whole lineage, and a lost executor re-reads the copy
-    instead of recomputing it. The copy lives under ``work_root``.
+    instead of recomputing it. Unlike ``checkpoint()``, the rows are computed
+    once (no second pass to write the checkpoint files), stored compressed
+    and columnar, and the read-back carries file sizes that adaptive
+    execution uses to pick join strategies. The table lives under
+    ``work_root`` in a folder made for this call only.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
