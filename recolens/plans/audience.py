@@ -11,7 +11,7 @@ All label days are computed in one plan from the users' active intervals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolens.operators.cooccurrence import (
@@ -27,7 +27,8 @@ from recolens.operators.topk import top_k_per_group
 from recolens.params import DatasetParams, as_date
 from recolens.plans.edges import recommendation_edges_job
 from recolens.plans.leaning import channel_leaning_job
-from recolens.plans.shares import shares_for
+from recolens.plans.shares import shares_for, user_channel_shares
+from recolens.sources.tables import read_source
 from recolens.session import cut_lineage
 
 CO_AUDIENCE_COLUMNS = ["creation_date", "channel_1", "channel_2", "common_users_count"]
@@ -334,6 +335,48 @@ def approx_channel_audience_job(spark: SparkSession, root: str, **kw) -> DataFra
     return approx_channel_audience(shares_for(spark, root, p), p)
 
 
+def channel_audience_history(shares: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct users who shared each channel from its first share day up to each day.
+
+    One row per (day, channel) with shares that day: the audience over the
+    channel's whole share history so far, with no trailing window, for
+    growth studies. One HLL sketch per (channel, day) is built map-side;
+    a running union per channel, ordered by day, turns them into
+    cumulative estimates. A channel's window holds one sketch per share
+    day, so its size is bounded by the number of days however popular the
+    channel. The estimates are deterministic, exact for small audiences
+    (sparse mode) and within about 0.4% relative standard error at
+    lg_config_k = 16. NULL users are not counted.
+    """
+    daily = (
+        shares.where(F.col("user_id").isNotNull())
+        .groupBy("channel_id", "creation_date")
+        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+    )
+    w = Window.partitionBy("channel_id").orderBy("creation_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "creation_date",
+        "channel_id",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True).over(w)).cast("double").alias("user_count_estimate"),
+    )
+
+
+def channel_audience_history_job(
+    spark: SparkSession, root: str, host: str = "www.video.example", param: str = "v", lg_config_k: int = 16
+) -> DataFrame:
+    """Cumulative audience estimates over the whole share table."""
+    shares = user_channel_shares(
+        read_source(spark, root, "user_urls"),
+        read_source(spark, root, "resolved_urls"),
+        read_source(spark, root, "videos"),
+        None,
+        None,
+        host,
+        param,
+    )
+    return channel_audience_history(shares, lg_config_k)
+
+
 def approx_co_audience(shares: DataFrame, params: DatasetParams, sample_percent: int = 25) -> DataFrame:
     """Estimated common users per ordered channel pair and label day, from a user sample.
 

@@ -261,3 +261,32 @@ def recommendation_leaning_by_rank_job(spark: SparkSession, root: str, **kw) ->
     return ds.groupBy("recommendation_date", "rank", "seed_political_leaning", "recommended_political_leaning").agg(
         F.count(F.lit(1)).alias("edge_count")
     )
+
+
+def cross_leaning_rate_job(spark: SparkSession, root: str, **kw) -> DataFrame:
+    """Per day, how many recommendations join two labelled channels and how many cross leanings.
+
+    The dataset's headline series in one table: among edges whose seed and
+    recommended channels both carry a label that day, the number whose
+    labels differ, split by direction, and their share. Days without such
+    an edge have no row. Only the labels are attached to the edges.
+    """
+    params = _p(**kw)
+    edges, _, labels, _ = dataset_parts(load_inputs(spark, root), params)
+    ds = enrich_edges(edges, params, labels=labels)
+    seed, rec = F.col("seed_political_leaning"), F.col("recommended_political_leaning")
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    g = (
+        ds.where(seed.isNotNull() & rec.isNotNull())
+        .groupBy("recommendation_date")
+        .agg(
+            F.count(F.lit(1)).alias("labelled_edges"),
+            n(seed != rec).alias("cross_edges"),
+            n((seed == F.lit("LEFT")) & (rec == F.lit("RIGHT"))).alias("left_to_right_edges"),
+            n((seed == F.lit("RIGHT")) & (rec == F.lit("LEFT"))).alias("right_to_left_edges"),
+        )
+    )
+    return g.withColumn("cross_share", F.col("cross_edges") / F.col("labelled_edges"))

@@ -60,14 +60,16 @@ def user_channel_shares(
 ) -> DataFrame:
     """Distinct (user_id, channel_id, creation_date) over share days [first, last].
 
-    NULL channels are dropped ('' is kept); a NULL user is kept as a value.
+    ``first`` and ``last`` both None read the whole share history. NULL channels are dropped ('' is kept); a NULL user is kept as a value.
     The link map is small next to the posts and is joined by url; posts of a
     few very popular links make that join skewed, which adaptive execution
     splits. The final DISTINCT is combined map-side, so repeated posts and
     second resolutions cost little before the shuffle.
     """
     targets = shared_link_targets(resolved, videos, host, param).where(F.col("channel_id").isNotNull())
-    posts = scan_date_range(user_urls, "creation_date", first, last).select("user_id", "url", "creation_date")
+    if first is not None or last is not None:
+        user_urls = scan_date_range(user_urls, "creation_date", first, last)
+    posts = user_urls.select("user_id", "url", "creation_date")
     return posts.join(targets.select("url", "channel_id"), "url", "inner").select(*SHARE_COLUMNS).distinct()
 
 

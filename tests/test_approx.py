@@ -69,3 +69,54 @@ def test_inferred_leaning_is_deterministic_and_scored(spark, data_dir):
         assert r.predicted_leaning in ("LEFT", "RIGHT")
         assert 0.5 <= r.confidence <= 1.0
         assert (r.role == "held_out") == (r.known_leaning is not None)
+
+
+def test_audience_history_matches_brute_force(spark):
+    import datetime as dt
+
+    from recolens.plans.audience import channel_audience_history
+
+    d = dt.date(2020, 1, 1)
+    rows = [
+        ("u1", "c1", d),
+        ("u1", "c1", d),  # repeated row
+        ("u2", "c1", d + dt.timedelta(days=2)),
+        ("u1", "c1", d + dt.timedelta(days=5)),
+        (None, "c1", d + dt.timedelta(days=6)),  # unknown user: not counted
+        ("u3", "c2", d),
+    ]
+    rows += [(f"h{i}", "c2", d + dt.timedelta(days=i % 7)) for i in range(3000)]  # a busy channel
+    shares = spark.createDataFrame(rows, "user_id string, channel_id string, creation_date date")
+    got = {(r.creation_date, r.channel_id): r.user_count_estimate for r in channel_audience_history(shares).collect()}
+    expected = {}
+    for user, ch, day in rows:
+        if user is None:
+            continue
+        users = {u for u, c, x in rows if c == ch and x <= day and u is not None}
+        expected[(day, ch)] = len(users)
+    assert got.keys() == expected.keys()
+    for key, n in expected.items():
+        assert abs(got[key] - n) <= max(1.0, 0.02 * n), (key, got[key], n)
+
+
+def test_audience_history_on_tables(spark, data_dir):
+    from recolens.plans.audience import channel_audience_history_job
+    from recolens.plans.shares import user_channel_shares
+    from recolens.sources.tables import read_source
+
+    root = os.path.join(data_dir, "sf0.01")
+    shares = user_channel_shares(
+        read_source(spark, root, "user_urls"),
+        read_source(spark, root, "resolved_urls"),
+        read_source(spark, root, "videos"),
+        None,
+        None,
+    ).where(F.col("user_id").isNotNull())
+    by_channel = {}
+    for r in shares.collect():
+        by_channel.setdefault(r.channel_id, []).append((r.creation_date, r.user_id))
+    got = channel_audience_history_job(spark, root).collect()
+    assert len(got) == len({(c, d) for c, xs in by_channel.items() for d, _ in xs})
+    for r in got:
+        exact = len({u for d, u in by_channel[r.channel_id] if d <= r.creation_date})
+        assert abs(r.user_count_estimate - exact) <= max(1.0, 0.02 * exact)
