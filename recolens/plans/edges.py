@@ -43,10 +43,12 @@ def video_catalog(videos: DataFrame, categories: DataFrame) -> DataFrame:
     the 'no category' row when categoryId is NULL; a video with no such row
     is dropped. Publish time and channel both become NULL when both are
     blank (NULL or ''). The title 'Null Value' becomes NULL. The category
-    table is a fixed-size dimension (one row per category), so it is
-    broadcast and the videos are never shuffled for this join.
+    table is a small dimension (one row per category); Spark broadcasts it
+    because its measured size is under the broadcast threshold, so the
+    videos are not shuffled for this join, and falls back to a shuffle
+    join should the table ever outgrow that threshold.
     """
-    cats = F.broadcast(categories.select(F.col("id").alias("category_key"), F.col("title").alias("category_title")))
+    cats = categories.select(F.col("id").alias("category_key"), F.col("title").alias("category_title"))
     v = videos.select(
         F.col("id").alias("video_id"),
         F.col("snippet.publishedAt").alias("published_at"),
@@ -177,7 +179,7 @@ def dropped_edges_report_job(spark: SparkSession, root: str, start="2019-10-20",
     """
     videos = read_source(spark, root, "videos")
     categories = read_source(spark, root, "categories")
-    cats = F.broadcast(categories.select(F.col("id").alias("category_key")).distinct().withColumn("has_category", F.lit(True)))
+    cats = categories.select(F.col("id").alias("category_key")).distinct().withColumn("has_category", F.lit(True))
     facts = (
         videos.where(F.col("id").isNotNull())
         .select(F.col("id").alias("vid"), F.coalesce(F.col("snippet.categoryId"), F.lit(NO_CATEGORY_ID)).alias("category_key"))

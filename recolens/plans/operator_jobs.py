@@ -125,7 +125,7 @@ def sentinel_to_null_job(spark: SparkSession, root: str) -> DataFrame:
     videos = read_source(spark, root, "videos").select(
         F.col("id").alias("video_id"), F.col("snippet.categoryId").alias("category_id")
     )
-    cats = F.broadcast(read_source(spark, root, "categories"))
+    cats = read_source(spark, root, "categories")
     joined = join_null_sentinel(videos, F.col("category_id"), cats, "id", NO_CATEGORY_ID)
     return joined.select("video_id", "category_id", sentinel_to_null("title", NO_CATEGORY_TITLE).alias("category_title"))
 
@@ -143,13 +143,14 @@ def blank_group_to_null_job(spark: SparkSession, root: str) -> DataFrame:
 def join_null_sentinel_job(spark: SparkSession, root: str) -> DataFrame:
     """Videos joined to their category row; a NULL category id joins the 'no category' row.
 
-    An unknown category id drops the video. The category table has a fixed
-    size, so it is broadcast.
+    An unknown category id drops the video. The category table is small,
+    so Spark broadcasts it by its measured size (a shuffle join beyond the
+    broadcast threshold).
     """
     videos = read_source(spark, root, "videos").select(
         F.col("id").alias("video_id"), F.col("snippet.categoryId").alias("category_id")
     )
-    cats = F.broadcast(read_source(spark, root, "categories").select(F.col("id").alias("category_key"), "title"))
+    cats = read_source(spark, root, "categories").select(F.col("id").alias("category_key"), "title")
     joined = join_null_sentinel(videos, F.col("category_id"), cats, "category_key", NO_CATEGORY_ID)
     return joined.select("video_id", "category_id", F.col("title").alias("category_title"))
 
