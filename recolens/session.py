@@ -21,12 +21,38 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "recolens", **conf) -> SparkSession:
-    """Build or reuse a session with RECOMMENDED_CONF plus overrides."""
+# Sizing for runs over tens of terabytes on hundreds of executors. The
+# largest shuffles are the crawl rows keyed by video (twice) and the shares
+# keyed by link and by user; starting from many shuffle partitions and
+# letting adaptive execution coalesce them to ~256 MB keeps every task's
+# sort and hash buffers within executor memory, while small shuffles end up
+# with few tasks. Scan splits of 256 MB keep Parquet reads in large,
+# sequential row groups. A partition over 1 GB (and five times the median)
+# is split by the skew-join rule, which covers the hot video, the bots and
+# the popular links. Sides under 64 MB, measured at run time, are broadcast.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def build_session(
+    master: str | None = None, app_name: str = "recolens", cluster: bool = False, **conf
+) -> SparkSession:
+    """Build or reuse a session with RECOMMENDED_CONF plus overrides.
+
+    ``cluster=True`` adds CLUSTER_CONF, the sizing for large inputs; keyword
+    overrides (``**{"spark.sql.shuffle.partitions": "4000"}``) win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
