@@ -152,14 +152,17 @@ def needed_triples(edges: DataFrame) -> DataFrame:
     )
 
 
-def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> DataFrame:
-    """Per distinct (day, seed channel, recommended channel) of the edges: the three counts.
-
-    Returns (day, c1, c2, seed_user_count, recommended_user_count,
-    common_user_count) with c1/c2 possibly NULL. Only the pairs the edges
-    connect are computed; the diagonals come from the per-channel step
-    function, which needs no self-join. Lookups are by the recommendation
-    day itself; labels exist only for [start+offset, end+offset].
+def audience_lookup_parts(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> tuple[DataFrame, DataFrame]:
+    """The audience facts the edges need, before they are attached to the triples.
+
+    Returns ``(triples, sizes)``: the distinct (day, c1 = seed channel,
+    c2 = recommended channel) of the edges, with ``common``, the common
+    users of two different known channels in the day's window (NULL
+    otherwise); and ``sizes`` (day, ch, user_count) for every (day, channel)
+    the triples mention. Only the pairs the edges connect are computed; the
+    sizes come from the per-channel step function, which needs no
+    self-join. Lookups are by the recommendation day itself; labels exist
+    only for [start+offset, end+offset].
     """
     iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
     triples = cut_lineage(
@@ -178,31 +181,50 @@ def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetPa
     seed_days = triples.select("day", F.col("c1").alias("ch")).where(F.col("ch").isNotNull())
     rec_days = triples.select("day", F.col("c2").alias("ch")).where(F.col("ch").isNotNull())
     channel_days = seed_days.union(rec_days).distinct()
-    sizes = lookup_segments(channel_days, "day", ["ch"], diag, ["channel_id"], "user_count", "n")
+    sizes = lookup_segments(channel_days, "day", ["ch"], diag, ["channel_id"], "user_count", "user_count")
 
     norm = known.select(
         "day", F.least("c1", "c2").alias("a"), F.greatest("c1", "c2").alias("b")
     ).where(F.col("a") < F.col("b")).distinct()
     common = lookup_segments(norm, "day", ["a", "b"], off, ["item_1", "item_2"], "common_users_count", "common")
 
-    s1 = sizes.select("day", F.col("ch").alias("c1"), F.col("n").alias("seed_user_count"))
-    s2 = sizes.select("day", F.col("ch").alias("c2"), F.col("n").alias("recommended_user_count"))
     both_known = F.col("c1").isNotNull() & F.col("c2").isNotNull()
-    out = (
-        triples.join(s1, ["day", "c1"], "left")
-        .join(s2, ["day", "c2"], "left")
-        .withColumn("a", F.when(both_known, F.least("c1", "c2")))
+    with_common = (
+        triples.withColumn("a", F.when(both_known, F.least("c1", "c2")))
         .withColumn("b", F.when(both_known, F.greatest("c1", "c2")))
         .join(common, ["day", "a", "b"], "left")
+        .select("day", "c1", "c2", "common")
     )
+    return with_common, sizes
+
+
+def finish_audience_columns(t: DataFrame) -> DataFrame:
+    """Turn (seed_user_count, recommended_user_count, common) into the three audience columns.
+
+    A channel recommending itself has its own audience as common audience.
+    """
     common_count = F.when(F.col("c1") == F.col("c2"), F.col("seed_user_count")).otherwise(F.col("common"))
-    return out.select(
-        "day",
-        "c1",
-        "c2",
-        F.col("seed_user_count").cast("long").alias("seed_user_count"),
-        F.col("recommended_user_count").cast("long").alias("recommended_user_count"),
-        common_count.cast("long").alias("common_user_count"),
+    return t.withColumns(
+        {
+            "seed_user_count": F.col("seed_user_count").cast("long"),
+            "recommended_user_count": F.col("recommended_user_count").cast("long"),
+            "common_user_count": common_count.cast("long"),
+        }
+    ).drop("common")
+
+
+def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> DataFrame:
+    """Per distinct (day, seed channel, recommended channel) of the edges: the three counts.
+
+    Returns (day, c1, c2, seed_user_count, recommended_user_count,
+    common_user_count) with c1/c2 possibly NULL; see audience_lookup_parts.
+    """
+    triples, sizes = audience_lookup_parts(edges, shares, params)
+    s1 = sizes.select("day", F.col("ch").alias("c1"), F.col("user_count").alias("seed_user_count"))
+    s2 = sizes.select("day", F.col("ch").alias("c2"), F.col("user_count").alias("recommended_user_count"))
+    out = triples.join(s1, ["day", "c1"], "left").join(s2, ["day", "c2"], "left")
+    return finish_audience_columns(out).select(
+        "day", "c1", "c2", "seed_user_count", "recommended_user_count", "common_user_count"
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolens.params import DatasetParams
-from recolens.plans.audience import edge_audience_lookups
+from recolens.plans.audience import audience_lookup_parts, finish_audience_columns
 from recolens.plans.edges import EDGE_COLUMNS, EDGE_KEY, recommendation_edges
 from recolens.plans.leaning import channel_label_daily, channel_leaning
 from recolens.plans.shares import user_channel_shares
@@ -36,37 +36,35 @@ METRIC_COLUMNS = [f"{side}_{f}" for f in STAT_FIELDS for side in ("seed", "recom
 DATASET_COLUMNS = [*EDGE_COLUMNS, *AUDIENCE_COLUMNS, *LEANING_COLUMNS, *METRIC_COLUMNS]
 
 
-def channel_day_facts(labels: DataFrame | None, stats: DataFrame | None) -> DataFrame:
-    """One row per (day, channel) with its label and eight counter fields.
+def channel_day_facts(
+    labels: DataFrame | None, stats: DataFrame | None, sizes: DataFrame | None = None
+) -> DataFrame:
+    """One row per (day, channel) with its label, eight counter fields and audience size.
 
-    Both inputs are unique on (day, channel) (labels by construction, stats
-    by their key check), so a grouped union with ``max`` picks each value.
+    All inputs are unique on (day, channel) (labels and sizes by
+    construction, stats by their key check), so a grouped union with
+    ``max`` picks each value; one table then serves both sides of an edge.
     """
+    fields = [("political_leaning", "string")] + [(f, "long") for f in STAT_FIELDS] + [("user_count", "long")]
+
+    def part(df: DataFrame, day: str, ch: str, present: list[str]) -> DataFrame:
+        return df.select(
+            F.col(day).alias("day"),
+            F.col(ch).alias("ch"),
+            *[(F.col(f).cast(t) if f in present else F.lit(None).cast(t)).alias(f) for f, t in fields],
+        )
+
     parts = []
     if labels is not None:
-        parts.append(
-            labels.select(
-                F.col("related_date").alias("day"),
-                F.col("channel_id").alias("ch"),
-                F.col("political_leaning"),
-                *[F.lit(None).cast("long").alias(f) for f in STAT_FIELDS],
-            )
-        )
+        parts.append(part(labels, "related_date", "channel_id", ["political_leaning"]))
     if stats is not None:
-        parts.append(
-            stats.select(
-                F.col("creation_date").alias("day"),
-                F.col("channel_id").alias("ch"),
-                F.lit(None).cast("string").alias("political_leaning"),
-                *[F.col(f).cast("long") for f in STAT_FIELDS],
-            )
-        )
+        parts.append(part(stats, "creation_date", "channel_id", STAT_FIELDS))
+    if sizes is not None:
+        parts.append(part(sizes, "day", "ch", ["user_count"]))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.where(F.col("ch").isNotNull()).groupBy("day", "ch").agg(
-        F.max("political_leaning").alias("political_leaning"), *[F.max(f).alias(f) for f in STAT_FIELDS]
-    )
+    return union.where(F.col("ch").isNotNull()).groupBy("day", "ch").agg(*[F.max(f).alias(f) for f, _ in fields])
 
 
 def triple_facts(
@@ -81,20 +79,27 @@ def triple_facts(
 
     ``audience`` may hold precomputed audience lookups per triple (for
     example a staged table); otherwise they are computed from ``shares``.
+    Audience sizes, labels and counters are all per (day, channel), so they
+    are merged into one table and joined once per side.
     """
+    sizes = None
     if audience is not None:
         t = audience
     elif shares is not None:
-        t = edge_audience_lookups(edges, shares, params)
+        t, sizes = audience_lookup_parts(edges, shares, params)
     else:
         t = edges.select(
             F.col("recommendation_date").alias("day"),
             F.col("seed_channel_id").alias("c1"),
             F.col("recommended_channel_id").alias("c2"),
         ).distinct()
-    if labels is not None or stats is not None:
-        facts = channel_day_facts(labels, stats)
-        fact_cols = (["political_leaning"] if labels is not None else []) + (STAT_FIELDS if stats is not None else [])
+    if labels is not None or stats is not None or sizes is not None:
+        facts = channel_day_facts(labels, stats, sizes)
+        fact_cols = (
+            (["political_leaning"] if labels is not None else [])
+            + (STAT_FIELDS if stats is not None else [])
+            + (["user_count"] if sizes is not None else [])
+        )
         for side, key in (("seed", "c1"), ("recommended", "c2")):
             f = facts.select(
                 F.col("day"),
@@ -102,6 +107,8 @@ def triple_facts(
                 *[F.col(c).alias(f"{side}_{c}") for c in fact_cols],
             )
             t = t.join(f, ["day", key], "left")
+    if sizes is not None:
+        t = finish_audience_columns(t)
     return t
 
 
