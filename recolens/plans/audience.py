@@ -231,31 +231,28 @@ def edge_audience_lookups(edges: DataFrame, shares: DataFrame, params: DatasetPa
 def recommended_pair_audience(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> DataFrame:
     """Co-audience rows only for the triples the edges need (pairs and both diagonals).
 
-    Each looked-up triple yields its pair row and the two diagonal rows in
-    one pass (an explode), then duplicates across triples are removed.
+    The rows are the common audience of each distinct (day, seed channel,
+    recommended channel) of two different channels, plus the audience size
+    of every (day, channel) those triples mention as the diagonal row
+    (channel, channel). Both parts are already unique on their keys and
+    cannot share a key, so they are simply put together; days where a count
+    is undefined have no row.
     """
     known = edges.where(F.col("seed_channel_id").isNotNull() & F.col("recommended_channel_id").isNotNull())
-    look = edge_audience_lookups(known, shares, params)
-    rows = look.select(
-        "day",
-        F.explode(
-            F.array(
-                F.struct(F.col("c1").alias("a"), F.col("c2").alias("b"), F.col("common_user_count").alias("n")),
-                F.struct(F.col("c1").alias("a"), F.col("c1").alias("b"), F.col("seed_user_count").alias("n")),
-                F.struct(F.col("c2").alias("a"), F.col("c2").alias("b"), F.col("recommended_user_count").alias("n")),
-            )
-        ).alias("r"),
+    triples, sizes = audience_lookup_parts(known, shares, params)
+    pairs = triples.where((F.col("c1") != F.col("c2")) & F.col("common").isNotNull()).select(
+        F.col("day").alias("creation_date"),
+        F.col("c1").alias("channel_1"),
+        F.col("c2").alias("channel_2"),
+        F.col("common").cast("long").alias("common_users_count"),
     )
-    return (
-        rows.where(F.col("r.n").isNotNull())
-        .select(
-            F.col("day").alias("creation_date"),
-            F.col("r.a").alias("channel_1"),
-            F.col("r.b").alias("channel_2"),
-            F.col("r.n").alias("common_users_count"),
-        )
-        .distinct()
+    diagonal = sizes.where(F.col("user_count").isNotNull()).select(
+        F.col("day").alias("creation_date"),
+        F.col("ch").alias("channel_1"),
+        F.col("ch").alias("channel_2"),
+        F.col("user_count").cast("long").alias("common_users_count"),
     )
+    return pairs.unionByName(diagonal)
 
 
 def audience_overlap_jaccard(shares: DataFrame, params: DatasetParams) -> DataFrame:
