@@ -61,12 +61,19 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for staged tables and lineage cuts.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a local run
-    or a test) is a fresh local folder created and registered.
+    every executor can reach. Only a local session without one (a local run
+    or a test) gets a fresh local folder, created and registered here; a
+    cluster session without one is refused, since a machine-local folder
+    would not be seen by the other executors.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor can reach "
+                "(HDFS or an object store) for staged tables and lineage cuts"
+            )
         root = tempfile.mkdtemp(prefix="recolens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
