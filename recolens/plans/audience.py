@@ -51,7 +51,7 @@ def co_audience_segments(intervals: DataFrame, pairs: DataFrame | None = None) -
 
 def channel_co_audience(shares: DataFrame, params: DatasetParams) -> DataFrame:
     """Common users of every ordered channel pair (equal channels included) per label day."""
-    iv = share_intervals(shares, params.label_first, params.label_last, params.window_days)
+    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
     diag = audience_segments(iv).withColumnRenamed("user_count", "common_users_count")
     off = co_audience_segments(iv)
     ordered = ordered_pair_segments(diag, off, "channel_id", "common_users_count")
@@ -114,7 +114,7 @@ def channel_pair_audience(shares: DataFrame, first, last, as_of=None) -> DataFra
         raise ValueError("first is after last")
     stamp = as_date(as_of) if as_of is not None else last
     t = (last - first).days + 1
-    iv = share_intervals(shares, last, last, t)
+    iv = cut_lineage(share_intervals(shares, last, last, t), "share-intervals")
     diag = audience_segments(iv).withColumnRenamed("user_count", "common_users_count")
     ordered = ordered_pair_segments(diag, co_audience_segments(iv), "channel_id", "common_users_count")
     return ordered.select(
@@ -257,7 +257,7 @@ def recommended_pair_audience(edges: DataFrame, shares: DataFrame, params: Datas
 
 def audience_overlap_jaccard(shares: DataFrame, params: DatasetParams) -> DataFrame:
     """Jaccard overlap of the two audiences for every co-shared pair channel_1 < channel_2."""
-    iv = share_intervals(shares, params.label_first, params.label_last, params.window_days)
+    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
     sizes = segments_to_days(audience_segments(iv), ["channel_id"], "creation_date")
     off = segments_to_days(co_audience_segments(iv), ["item_1", "item_2"], "creation_date")
     u1 = sizes.select("creation_date", F.col("channel_id").alias("item_1"), F.col("user_count").alias("users_1"))
@@ -281,7 +281,7 @@ def audience_overlap_jaccard_job(spark: SparkSession, root: str, **kw) -> DataFr
 
 def top_co_audience_partners(shares: DataFrame, params: DatasetParams, k: int = 10) -> DataFrame:
     """Per (day, channel), its k partners with the most common users (ties by partner id)."""
-    iv = share_intervals(shares, params.label_first, params.label_last, params.window_days)
+    iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
     off = co_audience_segments(iv)
     days = segments_to_days(mirror_pairs(off, "common_users_count"), ["item_1", "item_2"], "creation_date")
     top = top_k_per_group(
@@ -452,7 +452,7 @@ def channel_leaning_inferred(
         F.col("channel_id").alias("item_2"), F.col("known_leaning").alias("neighbour_leaning")
     )
     first, last = as_date(first), as_date(last)
-    iv = share_intervals(shares, last, last, (last - first).days + 1)
+    iv = cut_lineage(share_intervals(shares, last, last, (last - first).days + 1), "share-intervals")
     pairs = mirror_pairs(co_audience_segments(iv), "common_users_count")
     votes = pairs.join(train, "item_2").groupBy(F.col("item_1").alias("channel_id")).agg(
         F.sum(F.when(F.col("neighbour_leaning") == "RIGHT", F.col("common_users_count")).otherwise(0)).cast("long").alias("right_weight"),
