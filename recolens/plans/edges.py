@@ -70,30 +70,35 @@ def raw_edges(related: DataFrame, start, end) -> DataFrame:
     )
 
 
-def _side(catalog: DataFrame, role: str) -> DataFrame:
-    names = {"published_at": "published_at", "channel_id": "channel_id"}
-    cat = "category_seed" if role == "seed" else "category_recommended"
-    return catalog.select(
-        F.col("video_id").alias(f"{role}_video_id"),
-        *[F.col(src).alias(f"{role}_{dst}") for dst, src in names.items()],
-        F.col("category_title").alias(cat),
-    )
-
-
 def unchecked_edges(related: DataFrame, videos: DataFrame, categories: DataFrame, start, end) -> DataFrame:
     """Edges joined to both videos' metadata, before the key check.
 
-    The recommended side is joined first and the seed side last, so the
-    rows end up hash-partitioned by seed video, which the (day, seed, rank)
-    key check reuses without another shuffle. One recommended video may
-    fill a large share of all rows; adaptive execution splits that skewed
-    join partition.
+    The same catalog is joined twice, under two aliases, and its columns
+    are renamed only after the joins: both join sides are then the same
+    plan, so Spark scans and shuffles the video table once and reuses that
+    exchange for the second join. The recommended side is joined first and
+    the seed side last, so the rows end up hash-partitioned by seed video,
+    which the (day, seed, rank) key check reuses without another shuffle.
+    One recommended video may fill a large share of all rows; adaptive
+    execution splits that skewed join partition.
     """
     catalog = video_catalog(videos, categories)
-    e = raw_edges(related, start, end)
-    e = e.join(_side(catalog, "recommended"), "recommended_video_id", "inner")
-    e = e.join(_side(catalog, "seed"), "seed_video_id", "inner")
-    return e.select(*EDGE_COLUMNS)
+    rec, seed = catalog.alias("rec"), catalog.alias("seed")
+    e = raw_edges(related, start, end).alias("e")
+    e = e.join(rec, F.col("e.recommended_video_id") == F.col("rec.video_id"), "inner")
+    e = e.join(seed, F.col("e.seed_video_id") == F.col("seed.video_id"), "inner")
+    return e.select(
+        F.col("e.recommendation_date").alias("recommendation_date"),
+        F.col("e.seed_video_id").alias("seed_video_id"),
+        F.col("seed.published_at").alias("seed_published_at"),
+        F.col("seed.channel_id").alias("seed_channel_id"),
+        F.col("seed.category_title").alias("category_seed"),
+        F.col("e.recommended_video_id").alias("recommended_video_id"),
+        F.col("rec.published_at").alias("recommended_published_at"),
+        F.col("rec.channel_id").alias("recommended_channel_id"),
+        F.col("rec.category_title").alias("category_recommended"),
+        F.col("e.rank").alias("rank"),
+    )
 
 
 def recommendation_edges(related: DataFrame, videos: DataFrame, categories: DataFrame, start, end) -> DataFrame:
