@@ -47,3 +47,28 @@ def test_plan_size_does_not_grow_with_days(spark, data_dir):
     long = recommendation_dataset_job(spark, root, start="2019-10-20", end="2020-02-20")
     count = lambda df: len(re.findall(r"\n", df._jdf.queryExecution().optimizedPlan().toString()))
     assert count(short) == count(long)
+
+
+def test_video_catalog_is_shuffled_once_for_both_roles(spark, data_dir):
+    """With broadcasts off (as for large tables) the second role join reuses the catalog exchange."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = recommendation_edges_job(spark, os.path.join(data_dir, "sf0.001"))
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "ReusedExchange" in final
+        assert final.count("/videos.parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_building_blocks_stay_in_the_jvm(spark, data_dir):
+    from recolens.plans import operator_jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    for name in dir(operator_jobs):
+        if name.endswith("_job"):
+            plan = _plan(getattr(operator_jobs, name)(spark, root))
+            for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+                assert bad not in plan, name
