@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolens.llm.tables import read_table
-from recolens.llm.textarrays import mix, ranges_hash, word_blocks
+from recolens.llm.textarrays import mix, ranges_hash, repeats, word_blocks
 from recolens.session import cut_lineage
 
 SYMBOLS = np.zeros(256, bool)
@@ -35,17 +35,6 @@ PROFILE = (
 )
 
 
-def _repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of keys within rows: which occur twice or more in their row, and which occurred before."""
-    order = np.argsort(mix(keys + rows.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), kind="stable")
-    same = (keys[order][1:] == keys[order][:-1]) & (rows[order][1:] == rows[order][:-1])
-    later = np.concatenate(([False], same)) if len(keys) else np.zeros(0, bool)
-    either = later | np.concatenate((same, [False])) if len(keys) else later
-    found, again = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    found[order], again[order] = either, later
-    return found, again
-
-
 def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts and line hashes of each document of (doc_id, host, text) batches."""
     for batch in batches:
@@ -59,7 +48,7 @@ def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             exact = type(w)(w.rows, w.data, w.text_start, w.start, w.end, raw, w.first)
             grams, whole = exact.windows(3)
             at = np.flatnonzero(whole)
-            found, _ = _repeats(grams[at], w.row[at])
+            found, _ = repeats(grams[at], w.row[at])
             covered = np.zeros(len(raw) + 3, np.int64)
             np.add.at(covered, at[found], 1)
             np.subtract.at(covered, at[found] + 3, 1)
@@ -79,7 +68,7 @@ def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = np.arange(len(line_start)) - np.searchsorted(text, text)
             full = np.flatnonzero(words)
             line = ranges_hash(w.data, line_start[full], line_end[full] - has_feed[full])
-            _, again = _repeats(line, text[full])
+            _, again = repeats(line, text[full])
             place = np.arange(len(w.hash)) - np.repeat(first_word[:-1], words)
             sums = np.zeros(len(w.hash) + 1, np.uint64)
             np.cumsum(mix(w.hash + place.astype(np.uint64) * np.uint64(0xA24BAED4963EE407)), out=sums[1:])

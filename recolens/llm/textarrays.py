@@ -79,6 +79,17 @@ def ranges_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def repeats(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of keys within rows: which occur twice or more in their row, and which occurred before."""
+    order = np.argsort(mix(keys + rows.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), kind="stable")
+    same = (keys[order][1:] == keys[order][:-1]) & (rows[order][1:] == rows[order][:-1])
+    later = np.concatenate(([False], same)) if len(keys) else np.zeros(0, bool)
+    either = later | np.concatenate((same, [False])) if len(keys) else later
+    found, again = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    found[order], again[order] = either, later
+    return found, again
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of an Arrow text column; null texts are empty."""
     column = column.cast(pa.large_string()).fill_null("")
