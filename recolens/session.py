@@ -77,8 +77,6 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="recolens-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
