@@ -28,8 +28,14 @@ def _col(c) -> Column:
 
 
 def url_host(url) -> Column:
-    """Host part of a URL, or NULL when it has none or is invalid."""
-    return F.try_parse_url(_col(url), F.lit("HOST"))
+    """Host part of a URL, or NULL when it has none or is invalid.
+
+    The parser leaves HOST empty for names that DNS would refuse, such as one
+    with an underscore; the authority part still holds them.
+    """
+    authority = F.try_parse_url(_col(url), F.lit("AUTHORITY"))
+    written = F.regexp_extract(authority, r"^(?:[^@]*@)?([^@:\[\]]+)(?::[0-9]*)?$", 1)
+    return F.coalesce(F.try_parse_url(_col(url), F.lit("HOST")), F.when(written != "", written))
 
 
 def url_param(url, name: str) -> Column:
@@ -41,4 +47,5 @@ def url_param(url, name: str) -> Column:
     if not _PLAIN_NAME.match(name):
         raise ValueError(f"unsupported query parameter name: {name!r}")
     key = "\\Q" + name + "\\E"
-    return F.try_url_decode(F.try_parse_url(_col(url), F.lit("QUERY"), F.lit(key)))
+    value = F.try_parse_url(_col(url), F.lit("QUERY"), F.lit(key))
+    return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))  # only forms read '+' as a space

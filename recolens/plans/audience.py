@@ -316,21 +316,22 @@ def recommended_pair_audience_job(spark: SparkSession, root: str, **kw) -> DataF
 
 
 def approx_channel_audience(shares: DataFrame, params: DatasetParams, lg_config_k: int = 16) -> DataFrame:
-    """Estimated distinct users per (label day, channel) from mergeable HLL sketches.
+    """Estimated distinct users per (label day, channel) from mergeable theta sketches.
 
     One sketch per (channel, share day) is built map-side; each is merged
     into the windows it belongs to. Memory and shuffle per key are bounded
     by the sketch size, not by the audience, which matters for long windows
-    and full-history audiences. Estimates are deterministic. With
-    lg_config_k = 16 the relative standard error is about 0.4%, and small
-    audiences are counted exactly by the sketch's sparse mode.
+    and full-history audiences. A theta sketch keeps the smallest hashes, so
+    its estimate does not depend on the order of the rows. With lg_config_k =
+    16 the relative standard error is about 0.4%, and audiences below 65,536
+    are counted exactly.
     """
     t = params.window_days
     daily = (
         shares.where(F.col("user_id").isNotNull())
         .where(F.col("creation_date").between(F.lit(params.share_first), F.lit(params.share_last)))
         .groupBy("channel_id", "creation_date")
-        .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+        .agg(F.theta_sketch_agg("user_id", lg_config_k).alias("sketch"))
     )
     spread = daily.select(
         "channel_id",
@@ -344,7 +345,7 @@ def approx_channel_audience(shares: DataFrame, params: DatasetParams, lg_config_
     )
     return (
         spread.groupBy("label_day", "channel_id")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double").alias("user_count_estimate"))
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_config_k)).cast("double").alias("user_count_estimate"))
         .select(F.col("label_day").alias("creation_date"), "channel_id", "user_count_estimate")
     )
 
@@ -396,8 +397,11 @@ def channel_audience_history_job(
     return channel_audience_history(shares, lg_config_k)
 
 
-def approx_co_audience(shares: DataFrame, params: DatasetParams, sample_percent: int = 25) -> DataFrame:
-    """Estimated common users per ordered channel pair and label day, from a user sample.
+def approx_co_audience(shares: DataFrame, params: DatasetParams, sample_percent: int = 100) -> DataFrame:
+    """Common users per ordered channel pair and label day, from all users or a sample of them.
+
+    By default every user counts. For an estimate at a fraction of the cost,
+    ask for a sample and accept that rare pairs may be missed.
 
     Users are sampled by a hash of their id (the same users in every window
     and for every channel, so intersections are preserved), the exact
@@ -417,7 +421,7 @@ def approx_co_audience(shares: DataFrame, params: DatasetParams, sample_percent:
     )
 
 
-def approx_co_audience_job(spark: SparkSession, root: str, sample_percent: int = 25, **kw) -> DataFrame:
+def approx_co_audience_job(spark: SparkSession, root: str, sample_percent: int = 100, **kw) -> DataFrame:
     p = _params(**{**dict(start="2019-10-20", end="2020-02-20", window_days=60, offset_days=0, host="www.video.example", param="v"), **kw})
     return approx_co_audience(shares_for(spark, root, p), p, sample_percent)
 
@@ -434,9 +438,11 @@ def channel_leaning_inferred(
     labelled channels; the rest are the training labels. Every channel that
     is unlabelled or held out is scored by its common users with the
     training channels over the whole share period [first, last]:
-    right_weight and left_weight sum those common users per label, the
-    prediction is the heavier label ('LEFT' on a tie) and confidence its
-    share of the total weight. Held-out rows carry their known label, so
+    right_weight and left_weight sum those common users per label. As one
+    label may have far more channels, each weight is compared with its sum
+    over all scored channels; the prediction is the label with the larger
+    share ('LEFT' on a tie). Weights are summed over users, each of whom
+    counts its training channels once, so no channel pairs are formed. Held-out rows carry their known label, so
     the held-out accuracy of the rule can be read off the output.
     """
     per_channel = labels.groupBy("channel_id").agg(
@@ -449,26 +455,28 @@ def channel_leaning_inferred(
         (F.pmod(F.xxhash64("channel_id"), F.lit(100)) < F.lit(holdout_percent)).alias("held_out"),
     )
     train = known.where(~F.col("held_out")).select(
-        F.col("channel_id").alias("item_2"), F.col("known_leaning").alias("neighbour_leaning")
+        "channel_id", F.col("known_leaning").alias("neighbour_leaning")
     )
-    first, last = as_date(first), as_date(last)
-    iv = cut_lineage(share_intervals(shares, last, last, (last - first).days + 1), "share-intervals")
-    pairs = mirror_pairs(co_audience_segments(iv), "common_users_count")
-    votes = pairs.join(train, "item_2").groupBy(F.col("item_1").alias("channel_id")).agg(
-        F.sum(F.when(F.col("neighbour_leaning") == "RIGHT", F.col("common_users_count")).otherwise(0)).cast("long").alias("right_weight"),
-        F.sum(F.when(F.col("neighbour_leaning") == "LEFT", F.col("common_users_count")).otherwise(0)).cast("long").alias("left_weight"),
+    members = shares.where(F.col("user_id").isNotNull() & F.col("creation_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+    members = members.select("user_id", "channel_id").distinct()
+    right = F.sum(F.when(F.col("neighbour_leaning") == "RIGHT", 1).otherwise(0))
+    by_user = members.join(train, "channel_id").groupBy("user_id").agg(right.alias("r"), (F.count("*") - right).alias("l"))
+    votes = members.join(by_user, "user_id", "left").groupBy("channel_id").agg(
+        F.coalesce(F.sum("r"), F.lit(0)).alias("right_weight"), F.coalesce(F.sum("l"), F.lit(0)).alias("left_weight")
     )
     scored = votes.join(known, "channel_id", "left").where(
         F.col("known_leaning").isNull() | F.col("held_out")
     )
-    total = F.col("right_weight") + F.col("left_weight")
-    predicted = F.when(F.col("right_weight") > F.col("left_weight"), F.lit("RIGHT")).otherwise(F.lit("LEFT"))
+    totals = scored.agg(F.greatest(F.sum("right_weight"), F.lit(1)).alias("all_right"), F.greatest(F.sum("left_weight"), F.lit(1)).alias("all_left"))
+    scored = scored.join(F.broadcast(totals))  # one row
+    right_share, left_share = F.col("right_weight") / F.col("all_right"), F.col("left_weight") / F.col("all_left")
+    predicted = F.when(right_share > left_share, F.lit("RIGHT")).otherwise(F.lit("LEFT"))
     return scored.select(
         "channel_id",
         predicted.alias("predicted_leaning"),
         "right_weight",
         "left_weight",
-        (F.greatest("right_weight", "left_weight") / total).alias("confidence"),
+        F.coalesce(F.try_divide(F.greatest(right_share, left_share), right_share + left_share), F.lit(0.5)).alias("confidence"),
         F.col("known_leaning"),
         F.when(F.col("known_leaning").isNull(), F.lit("unlabelled")).otherwise(F.lit("held_out")).alias("role"),
     )

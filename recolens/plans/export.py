@@ -42,8 +42,8 @@ DATASET_SCHEMA = T.StructType(
     + [T.StructField(c, L) for c in DATASET_COLUMNS[15:]]
 )
 
-# Text formats mark NULL with this token, which no value of the dataset takes,
-# so NULL and '' stay apart.
+# CSV marks NULL with this token, so NULL and '' stay apart. A value that reads
+# like the token gets one more backslash when written and loses it when read.
 NULL_MARKER = "\\N"
 FORMATS = ("parquet", "csv", "json")
 
@@ -98,18 +98,26 @@ def snapshot_name(run_time: dt.datetime | None = None) -> str:
     return t.strftime(STAMP_FORMAT)
 
 
+def _each_string(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == S else F.col(f.name) for f in df.schema.fields])
+
+
 def _writer(df: DataFrame, fmt: str):
     if fmt == "parquet":
         return df.write.option("compression", "zstd").format("parquet")
     if fmt == "csv":
         return (
-            df.write.format("csv")
+            _each_string(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+            .write.format("csv")
             .option("header", "true")
             .option("compression", "bzip2")
             .option("nullValue", NULL_MARKER)
             .option("emptyValue", '""')
             .option("quoteAll", "false")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("dateFormat", "yyyy-MM-dd")
         )
     if fmt == "json":
@@ -127,7 +135,7 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (
+        written = (
             spark.read.schema(schema)
             .option("header", "true")
             .option("nullValue", NULL_MARKER)
@@ -138,6 +146,7 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema:
             .option("mode", "FAILFAST")
             .csv(path)
         )
+        return _each_string(written, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd").json(path)
     raise ValueError(f"unknown format {fmt!r}")
@@ -212,7 +221,7 @@ def recommendation_export_job(
     return read_snapshot(spark, path, fmt)
 
 
-def dataset_export_formats_job(spark: SparkSession, root: str, fmt: str = "csv", **kw) -> DataFrame:
+def dataset_export_formats_job(spark: SparkSession, root: str, fmt: str = "parquet", **kw) -> DataFrame:
     """Publish in a chosen format (parquet, csv or json) and read it back."""
     return recommendation_export_job(spark, root, fmt=fmt, **kw)
 
@@ -226,6 +235,9 @@ STAGES = ("edges", "shares", "co_audience", "leanings", "daily_stats")
 class StagedExport:
     """An export that keeps its intermediate tables so a stopped run can finish.
 
+    A run deletes only the stages it wrote itself; those left by an earlier,
+    stopped run stay in the work folder for its owner to remove.
+
     Intermediate tables live under ``root/_work-<stamp>/<stage>``. A stage is
     reused only if its folder carries the job-commit marker; otherwise it is
     rebuilt (into a fresh folder renamed into place). After the snapshot is
@@ -243,24 +255,29 @@ class StagedExport:
         self.run_time = run_time
         self.work = os.path.join(root, f"_work-{self.stamp}")
         self.target = os.path.join(root, self.stamp)
+        self.written: list[str] = []
 
     def _stage(self, name: str, build) -> DataFrame:
         path = os.path.join(self.work, name)
         if not is_complete(self.spark, path):
-            if path_exists(self.spark, path):
-                remove_own(self.spark, path)
             tmp = os.path.join(self.work, f"_tmp-{name}-{uuid.uuid4().hex}")
             build().write.option("compression", "zstd").mode("errorifexists").parquet(tmp)
             rename(self.spark, tmp, path)
+            self.written.append(path)
         df = self.spark.read.parquet(path)
         df.createOrReplaceTempView(f"staged_{name}")
         return df
 
     def run(self) -> str:
         if path_exists(self.spark, self.target):
-            if not path_exists(self.spark, self.work):
-                return self.target
-            raise FileExistsError(f"snapshot {self.target} exists but its run is unfinished")
+            return self.target  # renamed into place as the last step, so it is whole
+        try:
+            return self._publish()
+        finally:
+            for name in STAGES:
+                self.spark.catalog.dropTempView(f"staged_{name}")
+
+    def _publish(self) -> str:
         p, src = self.params, self.src
         edges = self._stage(
             "edges", lambda: unchecked_edges(src["related_videos"], src["videos"], src["categories"], p.start, p.end)
@@ -280,7 +297,8 @@ class StagedExport:
         )
         dataset = enrich_edges(edges, p, labels=labels, stats=stats, audience=audience).select(*DATASET_COLUMNS)
         path = export_snapshot(self.spark, dataset, self.root, self.fmt, self.run_time)
-        remove_own(self.spark, self.work)
+        for stage in self.written:
+            remove_own(self.spark, stage)
         return path
 
 
@@ -337,12 +355,20 @@ def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params:
     Every day is computed with the full parameters (the trailing window
     still reaches window_days-1 share days back, statistics still see the
     whole history), so a day's rows equal the full dataset's rows for that
-    day. Each day replaces only its own partition.
+    day. With an offset, the audience of a day comes from the window that the
+    full range labels with that day; days outside those labels have none.
     """
     first, last = as_date(first), as_date(last)
-    p = params.with_(start=first, end=last)
-    edges, shares, labels, stats = dataset_parts(src, p)
-    ds = assemble(edges, shares, labels, stats, p)
+    shift = dt.timedelta(days=params.offset_days)
+    from_day, to_day = max(first - shift, params.start), min(last - shift, params.end)
+    edges, _, labels, stats = dataset_parts(src, params.with_(start=first, end=last))
+    window = params.with_(start=min(from_day, to_day), end=to_day)
+    shares = user_channel_shares(
+        src["user_urls"], src["resolved_urls"], src["videos"], window.share_first, window.share_last, params.host, params.param
+    )
+    if from_day > to_day:
+        shares = shares.where(F.lit(False))
+    ds = assemble(edges, shares, labels, stats, window)
     write_day_partitions(ds, table, "recommendation_date")
     _mark_done(spark, table, _day_range(first, last))
 
@@ -388,7 +414,7 @@ def read_day_table(spark: SparkSession, table: str, first, last, schema: T.Struc
     """Read a day-partitioned table back in the declared column order."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", table).parquet(table)
+    df = spark.read.schema(schema).option("basePath", table).parquet(table)
     df = df.where(F.col(day_col).between(F.lit(as_date(first)), F.lit(as_date(last))))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

@@ -102,6 +102,17 @@ def channel_growth_job(spark: SparkSession, root: str, start="2019-10-20", end="
     return g
 
 
+def channel_weekly_growth_job(spark: SparkSession, root: str, start="2019-10-20", end="2020-02-20") -> DataFrame:
+    """Per channel and ISO week: summed daily gains of every counter.
+
+    A gain belongs to the week of its own snapshot; ``week_start`` is the
+    week's Monday, which may lie before ``start``.
+    """
+    week = F.date_trunc("week", "creation_date").cast("date").alias("week_start")
+    gains = {"view_count": "views_gained", "subscriber_count": "subscribers_gained", "video_count": "videos_gained", "comment_count": "comments_gained"}
+    return channel_daily_stats_job(spark, root, start, end).groupBy("channel_id", week).agg(*[F.sum(c).alias(name) for c, name in gains.items()])
+
+
 def duplicate_snapshot_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Channel-days with several snapshots; conflicting when their counters differ."""
     snaps = _snapshots(spark, root)
