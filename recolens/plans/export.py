@@ -258,7 +258,10 @@ class StagedExport:
         self.written: list[str] = []
 
     def _stage(self, name: str, build) -> DataFrame:
-        path = os.path.join(self.work, name)
+        path, tries = os.path.join(self.work, name), 1
+        while path_exists(self.spark, path) and not is_complete(self.spark, path):
+            tries += 1  # half a stage of an earlier run: leave it and use the next name
+            path = os.path.join(self.work, f"{name}-{tries}")
         if not is_complete(self.spark, path):
             tmp = os.path.join(self.work, f"_tmp-{name}-{uuid.uuid4().hex}")
             build().write.option("compression", "zstd").mode("errorifexists").parquet(tmp)
