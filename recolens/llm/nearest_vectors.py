@@ -24,12 +24,15 @@ from recolens.session import cut_lineage
 
 CELL = 5_000
 SPARE = 28  # candidates beyond the wanted number that are scored exactly
+SCORES = 1_000_000  # inner products held at once
 
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """Places of the k vectors with the largest inner product with each query, in no order."""
-    k = min(k, len(vectors))
-    found = [np.argpartition(-(queries[i : i + 512] @ vectors.T), k - 1, axis=1)[:, :k] for i in range(0, len(queries), 512)]
+    k, step = min(k, len(vectors)), max(1, SCORES // max(1, len(vectors)))
+    far = -vectors.T
+    # Copies, as a slice would keep the whole matrix of places in memory.
+    found = [np.argpartition(queries[i : i + step] @ far, k - 1, axis=1)[:, :k].copy() for i in range(0, len(queries), step)]
     return np.concatenate(found) if found else np.zeros((0, k), int)
 
 
@@ -163,7 +166,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, recall: fl
     """
     rows = cut_lineage(usable(vectors), "vectors")
     total = rows.count()
-    learned = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
+    # Only about twice the wanted number take part in the sort.
+    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_007)) <= 1_000_000_007 * min(1.0, 2 * sample / max(1, total)))
+    learned = drawn.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
     parts = max(1, min(256, -(-total // part_size)))
     router = learn(matrix(learned, len(learned)), parts, k, recall) if len(learned) else Router(np.zeros((0, 1)), np.zeros(1), 1)
 
