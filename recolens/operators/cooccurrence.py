@@ -23,9 +23,9 @@ plan:
    item_1 < item_2; the pair counts are symmetric and the diagonal is step 2)
    and intersected; each intersection is +1/-1 events as above. Because a
    member's intervals per item are disjoint, no DISTINCT is needed.
-   Members with many intervals (bots, heavy sharers) are salted: their
-   left-side rows are spread over several buckets and their right-side rows
-   copied to each bucket, so one member's pairs are produced by many tasks.
+   The intervals of heavy members (bots) are cut into blocks, and each pair
+   of blocks is matched by itself, so many tasks share one member's pairs.
+   Where only some pairs are asked for, the join starts from those.
 4. Segments are expanded into days only where a per-day table is asked for;
    lookups join segments directly with a range condition.
 
@@ -132,67 +132,78 @@ def distinct_count_segments(intervals: DataFrame, item: str, count_col: str = "c
     return _step_segments(_interval_events(intervals, [item]), [item], count_col)
 
 
-def member_load(intervals: DataFrame, member: str, rows_per_bucket: int, max_buckets: int) -> DataFrame:
-    """(member, buckets): how many tasks share one member's pairs."""
-    return (
-        intervals.groupBy(member)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            member,
-            F.least(F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket))))
-            .cast("int")
-            .alias("buckets"),
-        )
-    )
-
-
-def interval_pairs(
-    intervals: DataFrame,
-    member: str,
-    item: str,
-    rows_per_bucket: int = 512,
-    max_buckets: int = 4096,
-) -> DataFrame:
+def interval_pairs(intervals: DataFrame, member: str, item: str, rows_per_block: int = 4096) -> DataFrame:
     """Overlaps of one member's intervals on two different items.
 
     Returns (item_1, item_2, lo, hi) with item_1 < item_2, one row per member
-    and overlapping interval pair. A member with n intervals is split over
-    ceil(n / rows_per_bucket) buckets (at most max_buckets): the left side
-    of its rows goes to one bucket by a hash of the row, the right side is
-    copied to every bucket, so each pair is produced exactly once and a hot
-    member's quadratic work is spread over many tasks.
+    and overlapping interval pair. A member's items are dealt into blocks of
+    about ``rows_per_block`` intervals, and each pair of blocks is matched on
+    its own. So the quadratic work of a heavy member is spread over many
+    tasks of equal size, however heavy the member is, and each of its n
+    intervals is copied about n / rows_per_block times.
     """
-    load = member_load(intervals, member, rows_per_bucket, max_buckets)
-    x = intervals.join(load, member)
+    load = intervals.groupBy(member).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).cast("int").alias("blocks"))
+    x = intervals.join(load, member).withColumn("block", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
     left = x.select(
         F.col(member).alias("m"),
-        F.pmod(F.xxhash64(item, "lo"), F.col("buckets")).cast("int").alias("salt"),
-        F.col(item).alias("item_1"),
-        F.col("lo").alias("lo_1"),
-        F.col("hi").alias("hi_1"),
+        F.col("block").alias("i"),
+        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"),
+        F.col(item).alias("item_a"),
+        F.col("lo").alias("lo_a"),
+        F.col("hi").alias("hi_a"),
     )
     right = x.select(
         F.col(member).alias("m"),
-        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
-        F.col(item).alias("item_2"),
-        F.col("lo").alias("lo_2"),
-        F.col("hi").alias("hi_2"),
+        F.explode(F.sequence(F.lit(0), "block")).alias("i"),
+        F.col("block").alias("j"),
+        F.col(item).alias("item_b"),
+        F.col("lo").alias("lo_b"),
+        F.col("hi").alias("hi_b"),
     )
     # The join's input is small next to its output (pairs grow with the square
     # of a member's intervals), so both sides are hash-partitioned on the join
     # key into the session's shuffle partition count: adaptive execution
     # would otherwise coalesce them by input size into a few tasks.
     n = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = left.repartition(n, "m", "salt")
-    right = right.repartition(n, "m", "salt")
-    joined = left.join(right, ["m", "salt"]).where(
-        (F.col("item_1") < F.col("item_2")) & (F.col("lo_1") <= F.col("hi_2")) & (F.col("lo_2") <= F.col("hi_1"))
+    joined = left.repartition(n, "m", "i", "j").join(right.repartition(n, "m", "i", "j"), ["m", "i", "j"])
+    # Within one block every pair is met in both orders, between two blocks in one.
+    once = (F.col("i") < F.col("j")) | (F.col("item_a") < F.col("item_b"))
+    return joined.where(once & (F.col("lo_a") <= F.col("hi_b")) & (F.col("lo_b") <= F.col("hi_a"))).select(
+        F.least("item_a", "item_b").alias("item_1"),
+        F.greatest("item_a", "item_b").alias("item_2"),
+        F.greatest("lo_a", "lo_b").alias("lo"),
+        F.least("hi_a", "hi_b").alias("hi"),
     )
-    return joined.select(
-        "item_1",
-        "item_2",
-        F.greatest("lo_1", "lo_2").alias("lo"),
-        F.least("hi_1", "hi_2").alias("hi"),
+
+
+def wanted_interval_pairs(intervals: DataFrame, member: str, item: str, pairs: DataFrame) -> DataFrame:
+    """The rows of ``interval_pairs`` for the given item pairs (item_1, item_2, any order) only.
+
+    Starts from the pairs: each takes the intervals of its item with fewer of
+    them and looks for the same members' intervals on the other item. No
+    other pair is ever built.
+    """
+    wanted = (
+        pairs.select(F.least("item_1", "item_2").alias("item_1"), F.greatest("item_1", "item_2").alias("item_2"))
+        .where(F.col("item_1") < F.col("item_2"))
+        .distinct()
+    )
+    sizes = intervals.groupBy(F.col(item).alias("sized")).agg(F.count(F.lit(1)).alias("n"))
+    for side in ("1", "2"):
+        wanted = wanted.join(sizes.select(F.col("sized").alias(f"item_{side}"), F.col("n").alias(f"n_{side}")), f"item_{side}")
+    first_is_smaller = F.col("n_1") <= F.col("n_2")
+    probes = wanted.select(
+        F.when(first_is_smaller, F.col("item_1")).otherwise(F.col("item_2")).alias("few"),
+        F.when(first_is_smaller, F.col("item_2")).otherwise(F.col("item_1")).alias("many"),
+    )
+    few = intervals.select(F.col(member).alias("m"), F.col(item).alias("few"), F.col("lo").alias("lo_a"), F.col("hi").alias("hi_a"))
+    many = intervals.select(F.col(member).alias("m"), F.col(item).alias("many"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
+    joined = probes.join(few, "few").join(many, ["m", "many"])
+    return joined.where((F.col("lo_a") <= F.col("hi_b")) & (F.col("lo_b") <= F.col("hi_a"))).select(
+        F.least("few", "many").alias("item_1"),
+        F.greatest("few", "many").alias("item_2"),
+        F.greatest("lo_a", "lo_b").alias("lo"),
+        F.least("hi_a", "hi_b").alias("hi"),
     )
 
 
@@ -202,39 +213,19 @@ def pair_count_segments(
     item: str,
     pairs: DataFrame | None = None,
     count_col: str = "count",
-    rows_per_bucket: int = 512,
-    max_buckets: int = 4096,
+    rows_per_block: int = 4096,
 ) -> DataFrame:
     """Segments (item_1, item_2, lo, hi, count) of common members, item_1 < item_2.
 
     When ``pairs`` (columns item_1, item_2, any order) is given, only those
-    pairs are computed: items outside every pair are removed before the
-    self-join, and other pairs are removed before the running sum.
+    pairs are computed.
     """
-    if pairs is not None:
-        wanted = pairs.select(
-            F.least("item_1", "item_2").alias("item_1"), F.greatest("item_1", "item_2").alias("item_2")
-        ).where(F.col("item_1") < F.col("item_2"))
-        wanted = wanted.distinct()
-        items = wanted.select(F.col("item_1").alias(item)).union(wanted.select(F.col("item_2").alias(item))).distinct()
-        intervals = intervals.join(items, item, "left_semi")
-    overlaps = interval_pairs(intervals, member, item, rows_per_bucket, max_buckets)
-    events = _interval_events(overlaps, ["item_1", "item_2"])
-    agg = events.groupBy("item_1", "item_2", "day").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
-    if pairs is not None:
-        agg = agg.join(wanted, ["item_1", "item_2"], "left_semi")
-    w = Window.partitionBy("item_1", "item_2").orderBy("day")
-    return (
-        agg.select(
-            "item_1",
-            "item_2",
-            F.col("day").alias("lo"),
-            F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(count_col),
-            F.date_sub(F.lead("day").over(w), 1).alias("hi"),
-        )
-        .where(F.col(count_col) > 0)
-        .select("item_1", "item_2", "lo", "hi", count_col)
-    )
+    if pairs is None:
+        overlaps = interval_pairs(intervals, member, item, rows_per_block)
+    else:
+        overlaps = wanted_interval_pairs(intervals, member, item, pairs)
+    keys = ["item_1", "item_2"]
+    return _step_segments(_interval_events(overlaps, keys), keys, count_col)
 
 
 def segments_to_days(segments: DataFrame, keys: list[str], day_col: str) -> DataFrame:

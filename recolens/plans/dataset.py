@@ -85,14 +85,8 @@ def triple_facts(
     sizes = None
     if audience is not None:
         t = audience
-    elif shares is not None:
-        t, sizes = audience_lookup_parts(edges, shares, params)
     else:
-        t = edges.select(
-            F.col("recommendation_date").alias("day"),
-            F.col("seed_channel_id").alias("c1"),
-            F.col("recommended_channel_id").alias("c2"),
-        ).distinct()
+        t, sizes = audience_lookup_parts(edges, shares, params)
     if labels is not None or stats is not None or sizes is not None:
         facts = channel_day_facts(labels, stats, sizes)
         fact_cols = (
@@ -120,7 +114,20 @@ def enrich_edges(
     stats: DataFrame | None = None,
     audience: DataFrame | None = None,
 ) -> DataFrame:
-    """Edges with the requested enrichments, joined back null-safe on the channels."""
+    """Edges with the requested enrichments.
+
+    Labels and counters alone are joined straight to the edges, once per
+    side, so the edges are read once. Audience counts depend on both channels
+    and are looked up per distinct triple, then joined back null-safe.
+    """
+    if shares is None and audience is None:
+        facts = channel_day_facts(labels, stats, None)
+        values = (["political_leaning"] if labels is not None else []) + (STAT_FIELDS if stats is not None else [])
+        for side in ("seed", "recommended"):
+            f = facts.select(F.col("day").alias("__day"), F.col("ch").alias("__ch"), *[F.col(c).alias(f"{side}_{c}") for c in values])
+            on = (F.col("recommendation_date") == F.col("__day")) & (F.col(f"{side}_channel_id") == F.col("__ch"))
+            edges = edges.join(f, on, "left").drop("__day", "__ch")
+        return edges
     facts = triple_facts(edges, shares, labels, stats, params, audience)
     cond = (
         (edges["recommendation_date"] == facts["day"])

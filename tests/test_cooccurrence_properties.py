@@ -17,6 +17,7 @@ from recolens.operators.cooccurrence import (
     active_intervals,
     distinct_count_segments,
     pair_count_segments,
+    wanted_interval_pairs,
     segments_to_days,
 )
 from recolens.params import DatasetParams
@@ -93,19 +94,25 @@ def test_repeats_change_nothing_and_pairs_filter(spark):
     assert {tuple(r) for r in only.collect()} == {tuple(r) for r in full.where(F.col("item_2") == "B").collect()}
 
 
-def test_heavy_member_is_salted_and_exact(spark):
-    """One user shares 300 channels; with tiny buckets their pairs spread over many tasks."""
+def test_heavy_member_is_split_and_exact(spark):
+    """One user shares 300 channels; with tiny blocks their pairs spread over many tasks."""
     heavy = [("heavy", f"c{i:03d}", 1 + i % 4) for i in range(300)]
     light = [(f"u{i}", f"c{i:03d}", 2) for i in range(0, 300, 7)]
     rows = _rows(heavy + light)
     p = DatasetParams(start=BASE + dt.timedelta(days=3), end=BASE + dt.timedelta(days=4), window_days=3)
     df = _df(spark, rows)
     iv = active_intervals(df, "user_id", "channel_id", "creation_date", p.label_first, p.label_last, 3)
-    salted = pair_count_segments(iv, "user_id", "channel_id", rows_per_bucket=16)
+    salted = pair_count_segments(iv, "user_id", "channel_id", rows_per_block=16)
     days = {(r[0], r[1], r[2]): r[3] for r in segments_to_days(salted, ["item_1", "item_2"], "d").select(
         "d", "item_1", "item_2", "count").collect()}
     expected = {k: v for k, v in brute_force(rows, p).items() if k[1] < k[2]}
     assert days == expected
+    wanted = spark.createDataFrame([("c003", "c001"), ("c001", "c003"), ("c007", "c014"), ("c005", "c005"), ("c001", "none")], "item_1 string, item_2 string")
+    overlaps = wanted_interval_pairs(iv, "user_id", "channel_id", wanted).select("item_1", "item_2").distinct().collect()
+    assert {tuple(r) for r in overlaps} <= {("c001", "c003"), ("c007", "c014")}
+    few = segments_to_days(pair_count_segments(iv, "user_id", "channel_id", wanted), ["item_1", "item_2"], "d")
+    found = {(r["d"], r["item_1"], r["item_2"]): r["count"] for r in few.collect()}
+    assert found == {k: v for k, v in expected.items() if k[1:] in {("c001", "c003"), ("c007", "c014")}}
     diag = segments_to_days(distinct_count_segments(iv, "channel_id"), ["channel_id"], "d")
     assert diag.count() == sum(1 for k in brute_force(rows, p) if k[1] == k[2])
 

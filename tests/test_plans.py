@@ -8,7 +8,7 @@ import re
 import pytest
 
 from recolens.plans.audience import channel_co_audience_job
-from recolens.plans.dataset import recommendation_dataset_job
+from recolens.plans.dataset import leaning_flow_job, recommendation_dataset_job, recommendation_leaning_job, recommendation_metrics_job
 from recolens.plans.edges import recommendation_edges_job
 from recolens.plans.shares import user_channel_shares_job
 from recolens.plans.stats import channel_daily_stats_job
@@ -72,3 +72,9 @@ def test_building_blocks_stay_in_the_jvm(spark, data_dir):
             plan = _plan(getattr(operator_jobs, name)(spark, root))
             for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
                 assert bad not in plan, name
+
+
+@pytest.mark.parametrize("job", [leaning_flow_job, recommendation_leaning_job, recommendation_metrics_job])
+def test_channel_facts_join_edges_that_are_read_once(spark, data_dir, job):
+    logical = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert logical.count("relatedToVideoId#") and len(re.findall(r"Relation \[[^\]]*relatedToVideoId", logical)) == 1
