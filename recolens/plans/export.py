@@ -241,7 +241,7 @@ class StagedExport:
     Intermediate tables live under ``root/_work-<stamp>/<stage>``. A stage is
     reused only if its folder carries the job-commit marker; otherwise it is
     rebuilt (into a fresh folder renamed into place). After the snapshot is
-    published the work folder is deleted. Rerunning with the same arguments
+    published, a run that made the work folder deletes it. Rerunning with the same arguments
     after a stop at any point gives the same single snapshot.
     """
 
@@ -274,8 +274,12 @@ class StagedExport:
     def run(self) -> str:
         if path_exists(self.spark, self.target):
             return self.target  # renamed into place as the last step, so it is whole
+        own = not path_exists(self.spark, self.work)
         try:
-            return self._publish()
+            path = self._publish()
+            for made in [self.work] if own else self.written:
+                remove_own(self.spark, made)
+            return path
         finally:
             for name in STAGES:
                 self.spark.catalog.dropTempView(f"staged_{name}")
@@ -299,10 +303,7 @@ class StagedExport:
             "leanings", lambda: channel_label_daily(channel_leaning(src["channel_relations"], p.anchor, p.start, p.end))
         )
         dataset = enrich_edges(edges, p, labels=labels, stats=stats, audience=audience).select(*DATASET_COLUMNS)
-        path = export_snapshot(self.spark, dataset, self.root, self.fmt, self.run_time)
-        for stage in self.written:
-            remove_own(self.spark, stage)
-        return path
+        return export_snapshot(self.spark, dataset, self.root, self.fmt, self.run_time)
 
 
 def recommendation_export_resume_job(
@@ -323,33 +324,27 @@ def _day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _done_marker(table: str, day: dt.date) -> str:
-    return os.path.join(table, "_days_done", day.isoformat())
+def _marked(spark: SparkSession, table: str) -> dict[str, str]:
+    """The run whose rows count for each finished partition value (an ISO day, say): the latest that finished it."""
+    fs, p = _fs(spark, os.path.join(table, "_done"))
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return dict(name.split("@") for name in names)
 
 
-def _mark_done(spark: SparkSession, table: str, days: list[dt.date]) -> None:
-    fs, _ = _fs(spark, table)
-    jvm = spark.sparkContext._jvm
-    for d in days:
-        fs.create(jvm.org.apache.hadoop.fs.Path(_done_marker(table, d)), True).close()
-
+def replace_partitions(df: DataFrame, table: str, column: str, values: list) -> None:
+    """Make ``df`` the rows of exactly the given partitions of ``table``; one without rows becomes empty.
 
-def _days_done(spark: SparkSession, table: str) -> set[dt.date]:
-    fs, p = _fs(spark, os.path.join(table, "_days_done"))
-    if not fs.exists(p):
-        return set()
-    return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(p)}
-
-
-def write_day_partitions(df: DataFrame, table: str, day_col: str) -> None:
-    """Replace exactly the day partitions present in ``df`` (dynamic overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy(day_col)
-        .parquet(table)
-    )
+    Every call writes a folder of its own and, once that is whole, marks its
+    partitions (days, mostly). Readers take each from the latest run that
+    marked it, so a stopped run changes nothing, and no earlier file is
+    touched.
+    """
+    spark = df.sparkSession
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.where(F.col(column).isin(values)).write.mode("errorifexists").option("compression", "zstd").partitionBy(column).parquet(os.path.join(table, f"run={run}"))
+    fs, _ = _fs(spark, table)
+    for value in values:
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "_done", f"{value}@{run}")), False).close()
 
 
 def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, first, last) -> None:
@@ -372,22 +367,21 @@ def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params:
     if from_day > to_day:
         shares = shares.where(F.lit(False))
     ds = assemble(edges, shares, labels, stats, window)
-    write_day_partitions(ds, table, "recommendation_date")
-    _mark_done(spark, table, _day_range(first, last))
+    replace_partitions(ds, table, "recommendation_date", _day_range(first, last))
 
 
 def refresh_dataset_table(
-    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_run: int = 31
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_run: int = 31, rerun: bool = False
 ) -> None:
     """Bring a stored dataset table up to date for [start, end], run by run.
 
-    Days already marked done are reused; the others are computed in runs of
-    up to ``days_per_run`` consecutive days, each run one Spark job that
-    replaces exactly its days' partitions. A daily schedule is the case
-    days_per_run = 1.
+    Finished days are reused, or computed again with ``rerun``; the others
+    are computed in runs of up to ``days_per_run`` consecutive days. A daily
+    schedule finds one new day and writes that; longer runs only serve to
+    fill a new table. The rows are the same for any length.
     """
-    done = _days_done(spark, table)
-    todo = [d for d in _day_range(params.start, params.end) if d not in done]
+    done = {} if rerun else _marked(spark, table)
+    todo = [d for d in _day_range(params.start, params.end) if d.isoformat() not in done]
     for chunk in _runs(todo, days_per_run):
         refresh_dataset_days(spark, src, params, table, chunk[0], chunk[-1])
 
@@ -413,13 +407,19 @@ def _runs(days: list[dt.date], size: int) -> list[list[dt.date]]:
     return out
 
 
-def read_day_table(spark: SparkSession, table: str, first, last, schema: T.StructType, day_col: str) -> DataFrame:
-    """Read a day-partitioned table back in the declared column order."""
-    if not path_exists(spark, table):
+def read_partitions(spark: SparkSession, table: str, schema: T.StructType, column: str, first: str = "", last: str = "~") -> DataFrame:
+    """The rows of a table written by ``replace_partitions``, of the partitions named from first to last."""
+    current = [(value, run) for value, run in _marked(spark, table).items() if first <= value <= last]
+    paths = [os.path.join(table, f"run={run}", f"{column}={value}") for value, run in current]
+    paths = [p for p in paths if path_exists(spark, p)]  # a partition without rows has no folder
+    if not paths:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", table).parquet(table)
-    df = df.where(F.col(day_col).between(F.lit(as_date(first)), F.lit(as_date(last))))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+
+
+def read_day_table(spark: SparkSession, table: str, first, last, schema: T.StructType, day_col: str) -> DataFrame:
+    """The finished days from first to last of a table with one partition per day."""
+    return read_partitions(spark, table, schema, day_col, as_date(first).isoformat(), as_date(last).isoformat())
 
 
 CO_AUDIENCE_SCHEMA = T.StructType(
@@ -433,26 +433,25 @@ CO_AUDIENCE_SCHEMA = T.StructType(
 
 
 def append_co_audience_days(
-    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_step: int = 16
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_step: int = 16, rerun: bool = False
 ) -> None:
     """Append each day's trailing-window co-audience to a day-partitioned table.
 
     Days d run from start to end in order, in steps of up to
     ``days_per_step`` days; a step writes the partitions creation_date =
-    d+offset of its days (dynamic overwrite, so a rerun replaces exactly
-    those) and then marks them done. A restart resumes at the first day not
-    marked done. The table is created on the first write.
+    d+offset of its days and then marks them done. A restart resumes at the
+    first day not marked done; ``rerun`` replaces finished days too. The
+    table is created on the first write.
     """
-    done = _days_done(spark, table)
+    done = {} if rerun else _marked(spark, table)
     shift = dt.timedelta(days=params.offset_days)
-    todo = [d for d in _day_range(params.start, params.end) if (d + shift) not in done]
+    todo = [d for d in _day_range(params.start, params.end) if (d + shift).isoformat() not in done]
     for chunk in _runs(todo, days_per_step):
         p = params.with_(start=chunk[0], end=chunk[-1])
         shares = user_channel_shares(
             src["user_urls"], src["resolved_urls"], src["videos"], p.share_first, p.share_last, p.host, p.param
         )
-        write_day_partitions(channel_co_audience(shares, p), table, "creation_date")
-        _mark_done(spark, table, [d + shift for d in chunk])
+        replace_partitions(channel_co_audience(shares, p), table, "creation_date", [d + shift for d in chunk])
 
 
 def co_audience_daily_append_job(

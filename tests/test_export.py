@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recolens.operators.keys import DuplicateKeyError
 from recolens.plans.audience import channel_co_audience
@@ -79,7 +80,9 @@ def test_staged_export_resumes_after_a_stop(spark, scratch_dir):
         fh.write(b"partial")
     assert snapshot_name(RUN) not in os.listdir(scratch_dir)
     path = StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run()
-    assert sorted(os.listdir(scratch_dir)) == [snapshot_name(RUN)]
+    # the half-written stage is not this run's to delete
+    assert sorted(os.listdir(scratch_dir)) == sorted([snapshot_name(RUN), os.path.basename(stopped.work)])
+    assert os.listdir(stopped.work) == ["edges"]
     want = sorted(recommendation_dataset(src, g.PARAMS).collect(), key=str)
     assert sorted(read_snapshot(spark, path).collect(), key=str) == want
     assert StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run() == path
@@ -103,7 +106,10 @@ def test_staged_export_reuses_complete_stages(spark, scratch_dir):
     assert sorted(read_snapshot(spark, path).collect(), key=str) == sorted(
         recommendation_dataset(src, g.PARAMS).collect(), key=str
     )
-    assert sorted(os.listdir(scratch_dir)) == [snapshot_name(RUN)]
+    assert os.listdir(run.work) == ["shares"]
+    later = RUN + dt.timedelta(days=1)
+    StagedExport(spark, src, g.PARAMS, scratch_dir, later).run()
+    assert set(os.listdir(scratch_dir)) == {snapshot_name(RUN), snapshot_name(later), os.path.basename(run.work)}
 
 
 def test_incremental_days_replace_only_themselves(spark, scratch_dir):
@@ -115,12 +121,26 @@ def test_incremental_days_replace_only_themselves(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(recommendation_dataset(src, g.PARAMS).collect(), key=str)
 
 
+def test_rerun_clears_a_day_that_became_empty(spark, scratch_dir):
+    src, table = g.sources(spark), os.path.join(scratch_dir, "t")
+    read = lambda: read_day_table(spark, table, g.PARAMS.start, g.PARAMS.end, DATASET_SCHEMA, "recommendation_date")
+    assert read().count() == 0
+    refresh_dataset_table(spark, src, g.PARAMS, table)
+    before = read().collect()
+    day = max(r.recommendation_date for r in before)
+    less = src | {"related_videos": src["related_videos"].where(F.col("creation_date") != F.lit(day))}
+    refresh_dataset_table(spark, less, g.PARAMS, table)  # finished days stay as they are
+    assert read().count() == len(before)
+    refresh_dataset_table(spark, less, g.PARAMS.with_(start=day, end=day), table, rerun=True)
+    assert sorted(map(repr, read().collect())) == sorted(repr(r) for r in before if r.recommendation_date != day)
+
+
 def test_co_audience_append_resumes(spark, scratch_dir):
     src = g.sources(spark)
     table = os.path.join(scratch_dir, "t")
     append_co_audience_days(spark, src, g.PARAMS.with_(end="2024-01-03"), table, days_per_step=1)
     append_co_audience_days(spark, src, g.PARAMS, table, days_per_step=1)
-    append_co_audience_days(spark, src, g.PARAMS, table, days_per_step=1)
+    append_co_audience_days(spark, src, g.PARAMS, table, days_per_step=2, rerun=True)
     back = read_day_table(spark, table, g.PARAMS.label_first, g.PARAMS.label_last, CO_AUDIENCE_SCHEMA, "creation_date")
     assert {tuple(r) for r in back.collect()} == g.EXPECTED_CO_AUDIENCE
     assert back.count() == len(g.EXPECTED_CO_AUDIENCE)
