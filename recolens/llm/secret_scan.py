@@ -33,9 +33,10 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 32),
 )
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")  # as the kind "hex", whose runs cannot be cut short
-PERCENT = re.compile(r"[^\s%]*%[0-9A-Fa-f]{2}(?:[^\s%]|%[0-9A-Fa-f]{2})*")
+# Both start only where a run of other characters starts: trying each character of a long run would take quadratic time.
+PERCENT = re.compile(r"(?<![^\s%])[^\s%]*%[0-9A-Fa-f]{2}(?:[^\s%]|%[0-9A-Fa-f]{2})*")
 ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:quot|apos|amp|equals|colon|lt|gt);")
-ESCAPED = re.compile(rf"(?:[^\s\\&]*(?:{ESCAPE.pattern}))+[^\s\\&]*")
+ESCAPED = re.compile(rf"(?<![^\s\\&])(?:[^\s\\&]*(?:{ESCAPE.pattern}))+[^\s\\&]*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 MAX_INFLATED = 64 << 20

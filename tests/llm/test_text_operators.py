@@ -121,6 +121,13 @@ def test_bpe_equals_the_library_and_decodes(documents, nothing, texts):
         assert np.frombuffer(vocabulary(tokenizer_file()).encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("end", [" 5%25", " a&lt;", " \\x", "%zz"])
+def test_secret_scan_of_long_runs_without_spaces(end):
+    """Takes hours where the time grows with the square of a run's length."""
+    secret = "token=abcdefgh12"  # made up for this test
+    assert scan("\u4e2d" * 1_000_000 + end + " " + secret)[-1][:1] == ("assign",)
+
+
 def test_secrets_in_layers(documents, nothing):
     secret = 'password = "hunter2hunter2"'  # made up for this test, as are all credentials here
     encode = lambda data: base64.b64encode(data).decode()
