@@ -3,8 +3,8 @@
 A page's navigation, licence and notice lines come back on many documents of
 its host. The operator hashes every normalised line, counts on how many
 different documents of the host it stands, takes out the lines above the
-limit and rejects documents of which too little is left. Copies of one
-document count once, so a much copied article is not mistaken for
+limit and rejects documents of which too little is left. Documents with the
+same text count once, so a much copied article is not mistaken for
 boilerplate; whether to drop copies is not decided here.
 """
 
@@ -53,8 +53,7 @@ def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(covered, at[found], 1)
             np.subtract.at(covered, at[found] + 3, 1)
             repeated = np.concatenate(([0], np.cumsum(np.cumsum(covered)[: len(raw)] > 0)))
-            signature = np.full(n, 2**64 - 1, np.uint64)
-            np.minimum.at(signature, w.row[at], grams[at])
+            signature = ranges_hash(w.data, w.text_start[:-1], w.text_start[1:])  # equal for equal texts only
 
             # Lines: between line feeds and the borders of texts.
             feeds = np.flatnonzero(w.data == 0x0A)

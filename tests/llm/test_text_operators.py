@@ -98,7 +98,7 @@ def test_quality_rules(spark, documents, nothing, texts):
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
     assert quality_rules(nothing).count() == 0
-    body = lambda i, n: " ".join(f"d{i}w{k}" for k in range(n))
+    body = lambda i, n: " ".join(f"{'d' * (i + 1)}w{k}" for k in range(n))  # lines that differ only in digits count as equal
     notice = " ".join(f"Notice{k}" for k in range(200))
     rows = [(i, body(i, 500 if i % 2 else 20) + "\n" + notice, "host") for i in range(40)]
     judged = quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
@@ -107,6 +107,16 @@ def test_quality_rules(spark, documents, nothing, texts):
     assert all("Notice" not in r.t for r in left.collect())
 
 
+def test_lines_count_on_every_different_document(spark):
+    """Documents that are mostly the same notice are different documents; copies of one text are not."""
+    notice = " ".join(f"Notice{k}" for k in range(200))
+    rows = [(i, " ".join(f"{'d' * (i + 1)}w{k}" for k in range(20)) + "\n" + notice, "host") for i in range(40)]
+    rows += [(i, " ".join(f"article{k}" for k in range(100)), "host") for i in range(40, 80)]
+    judged = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all((judged[i].removed_lines, judged[i].n_words_left, judged[i].kept) == ([1], 20, False) for i in range(40))
+    assert all((judged[i].removed_lines, judged[i].kept) == ([], True) for i in range(40, 80))
+
+
 def test_bpe_equals_the_library_and_decodes(documents, nothing, texts):
     library = vocabulary(tokenizer_file()).library
     encoded = encode_documents(documents)
