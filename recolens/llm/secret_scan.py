@@ -1,10 +1,11 @@
 """Secret scans that also look inside encoded text.
 
 Every text is a first layer. A worklist takes one layer after another: it
-looks for secrets, then for stretches that are percent-encoded, escaped,
-base64 or compressed, and puts what they decode to on the list as new layers.
-A layer that was seen before is not scanned again, so texts that decode to
-themselves end. Each character of a layer knows which range of the document
+looks for secrets, then decodes its percent-encodings and escapes where they
+stand, so that a key word and its value are seen together, and puts the whole
+text on the list as a new layer. Stretches of base64 or compressed text make
+layers of their own. What the same place decoded to before is not scanned
+again, so texts that decode to themselves end. Each character of a layer knows which range of the document
 it came from, so a secret found several layers deep is reported, and can be
 masked, where it stands in the document.
 """
@@ -18,8 +19,8 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,18 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]+"), 0, 32),
 )
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")  # as the kind "hex", whose runs cannot be cut short
-# Both start only where a run of other characters starts: trying each character of a long run would take quadratic time.
-PERCENT = re.compile(r"(?<![^\s%])[^\s%]*%[0-9A-Fa-f]{2}(?:[^\s%]|%[0-9A-Fa-f]{2})*")
-ESCAPE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:quot|apos|amp|equals|colon|lt|gt);")
-ESCAPED = re.compile(rf"(?<![^\s\\&])(?:[^\s\\&]*(?:{ESCAPE.pattern}))+[^\s\\&]*")
+# Percent signs and ampersands that were encoded many times over are decoded at once, not in a layer each.
+ESCAPE = re.compile(
+    r"%(?:25)*[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\"'/]"
+    r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp;)+|&(?:quot|apos|equals|colon|lt|gt);"
+)
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
-PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 MAX_INFLATED = 64 << 20
 
 FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: int, end: int, layer: int>>"
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())])
 
-Layer = tuple[str, list[tuple[int, int]]]  # a text, and the range in the document of each of its characters
+Layer = tuple[str, np.ndarray, np.ndarray]  # a text, and where the range that each character came from starts and ends
 
 
 def matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -73,34 +74,41 @@ def readable(data: bytes) -> str | None:
     return text if text and sum(c.isprintable() or c.isspace() for c in text) == len(text) else None
 
 
-def replaced(text: str, pattern: re.Pattern, decoded) -> tuple[str, list[tuple[int, int]]]:
-    """Text with the matches of a pattern decoded, and the range each new character came from."""
-    out, origin, at = [], [], 0
-    for m in pattern.finditer(text):
-        new = decoded(m[0])
-        out += text[at : m.start()], new
-        origin += [(i, i + 1) for i in range(at, m.start())] + [m.span()] * len(new)
-        at = m.end()
-    out.append(text[at:])
-    return "".join(out), origin + [(i, i + 1) for i in range(at, len(text))]
-
-
 def unescape(escape: str) -> str:
-    """The character of one escape; surrogates and numbers beyond Unicode stay as they are."""
+    """The character of one escape, a percent-encoded byte being one; surrogates and numbers beyond Unicode stay as they are."""
+    if escape[0] == "%":
+        return chr(int(escape[-2:], 16))
     if escape[0] == "&":
-        return html.unescape(escape)
+        return "&" if escape.startswith("&amp;") else html.unescape(escape)
+    if escape[1] in "\"'/":
+        return escape[1]
     number = int(escape.strip("\\uUx{}"), 16)
     return escape if number > 0x10FFFF or 0xD800 <= number < 0xE000 else chr(number)
 
 
-def unwrapped(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
-    """Encoded stretches of a text: where they start, what they decode to, and from which ranges within them."""
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield m.start(), *replaced(m[0], PERCENT_RUN, lambda run: unquote_to_bytes(run).decode(errors="replace"))
-    if "\\" in text or "&" in text:
-        for m in ESCAPED.finditer(text):
-            yield m.start(), *replaced(m[0], ESCAPE, unescape)
+def unescaped(text: str) -> Layer | None:
+    """The whole text with its escapes decoded in place; None if it has none."""
+    out, start, size, at = [], [], [], 0  # pieces in turn: text between escapes, and what an escape decodes to
+    for m in ESCAPE.finditer(text):
+        new = unescape(m[0])
+        out += text[at : m.start()], new
+        start += at, m.start()
+        size += m.start() - at, len(new)
+        at = m.end()
+    if not out:
+        return None
+    out.append(text[at:])
+    start, size = np.array([*start, at, len(text)]), np.array([*size, len(text) - at])
+    escape = np.repeat(np.arange(len(size)) % 2 == 1, size)
+    begin = np.repeat(start[:-1], size)
+    within = np.arange(len(begin)) - np.repeat(np.cumsum(size) - size, size)
+    return "".join(out), np.where(escape, begin, begin + within), np.where(escape, np.repeat(start[1:], size), begin + within + 1)
+
+
+def unwrapped(text: str) -> Iterator[Layer]:
+    """What a text and the encoded stretches in it decode to."""
+    if new := unescaped(text):
+        yield new
     for m in BASE64.finditer(text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
@@ -108,25 +116,35 @@ def unwrapped(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
         except binascii.Error:
             continue
         if new := readable(data):
-            whole = (0, len(m[0]))
-            plain = len(new) == len(data)  # neither inflated nor with longer characters: three bytes for four letters
-            yield m.start(), new, [(i * 4 // 3, min(len(m[0]), i * 4 // 3 + 2)) for i in range(len(new))] if plain else [whole] * len(new)
+            if len(new) == len(data):  # neither inflated nor with longer characters: three bytes for four letters
+                start = m.start() + np.arange(len(new)) * 4 // 3
+                yield new, start, np.minimum(m.end(), start + 2)
+            else:
+                yield new, np.broadcast_to(m.start(), len(new)), np.broadcast_to(m.end(), len(new))
 
 
 def scan(text: str) -> list[tuple[str, int, int, int]]:
     """Secrets of a text and of everything encoded in it: kind, range in the text, and how many layers deep."""
     found = {(kind, start, end): 0 for kind, start, end in matches(text)}
-    work = [(new, [(at + a, at + b) for a, b in origin], 1) for at, new, origin in unwrapped(text)]
-    seen = {text}
+    seen = set()
+    work = [(unwrapped(text), None, None)]  # layers still to come, and the origins of the text that holds them
     while work:
-        layer, origin, depth = work.pop()
-        if layer in seen:
+        layers, outer_start, outer_end = work[-1]
+        if not (layer := next(layers, None)):
+            work.pop()
+            continue
+        new, start, end = layer
+        if not new:
+            continue
+        if outer_start is not None:
+            start, end = outer_start[start], outer_end[end - 1]
+        key = hashlib.blake2b(new.encode(errors="surrogatepass"), digest_size=16).digest(), int(start[0]), int(end[-1])
+        if key in seen:
             continue
-        seen.add(layer)
-        for kind, start, end in matches(layer):
-            found.setdefault((kind, min(a for a, _ in origin[start:end]), max(b for _, b in origin[start:end])), depth)
-        for at, new, inner in unwrapped(layer):
-            work.append((new, [(origin[at + a][0], origin[at + b - 1][1]) for a, b in inner], depth + 1))
+        seen.add(key)
+        for kind, a, b in matches(new):
+            found.setdefault((kind, int(start[a:b].min()), int(end[a:b].max())), len(work))
+        work.append((unwrapped(new), start, end))
     order = {kind: i for i, (kind, *_) in enumerate(KINDS)}
     return sorted(((*key, depth) for key, depth in found.items()), key=lambda x: (x[1], order[x[0]], x[2]))
 

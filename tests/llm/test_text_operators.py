@@ -17,7 +17,7 @@ from recolens.llm.jaccard_join import jaccard_join, without_near_duplicates
 from recolens.llm.page_text import main_text, page_texts
 from recolens.llm.quality_rules import quality_rules, without_lines
 from recolens.llm.repeated_passages import remove_repeated_passages
-from recolens.llm.secret_scan import mask_secrets, scan, secret_scan
+from recolens.llm.secret_scan import mask, mask_secrets, scan, secret_scan
 from recolens.llm.source_mix import mix_sources, mixed_documents, permute, targets
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -152,6 +152,26 @@ def test_secrets_in_layers(documents, nothing):
     assert mask_secrets(documents).columns == documents.columns
 
 
+@pytest.mark.parametrize(
+    "text",
+    [  # all made up for this test
+        r'{"api_key": "abc\u002Fdefghijkl", "n": 1}',
+        r'{"token": "abcdefgh\u002Fijklmnop", "n": 1}',
+        r'{\"token\": \"abcdefghijklmnop\", 1}',
+        "secret = abc%2Fdefghijkl, 100 %",
+        "token&#x3d; abcdefgh&#47;ijklmnop, a",
+    ],
+)
+def test_secrets_with_escapes_and_spaces(text):
+    masked = mask(text, scan(text))
+    assert "[assign]" in masked and not re.search("def|ijkl", masked)
+
+
+def test_every_copy_of_an_encoded_secret():
+    text = base64.b64encode(b"token=abcdefgh1234").decode()  # made up for this test
+    assert len(scan(f"{text} and {text}")) == 2
+
+
 def test_source_mix(documents, nothing, texts):
     assert targets({"a": 10, "b": 10, None: 10}) == {"a": 5.0, "b": 10.0, None: 15.0}
     assert targets({"a": 100, "b": 1}) == {"b": 3.0, "a": 98.0}
