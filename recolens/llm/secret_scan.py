@@ -4,7 +4,9 @@ Every text is a first layer. A worklist takes one layer after another: it
 looks for secrets, then decodes its percent-encodings and escapes where they
 stand, so that a key word and its value are seen together, and puts the whole
 text on the list as a new layer. Stretches of base64 or compressed text make
-layers of their own. What the same place decoded to before is not scanned
+layers of their own, with one character for each byte: all that makes a secret
+is ASCII, so bytes of any encoding, control characters and binary data around
+it do not matter. What the same place decoded to before is not scanned
 again, so texts that decode to themselves end. Each character of a layer knows which range of the document
 it came from, so a secret found several layers deep is reported, and can be
 masked, where it stands in the document.
@@ -13,7 +15,6 @@ masked, where it stands in the document.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import html
 import re
@@ -39,8 +40,13 @@ ESCAPE = re.compile(
     r"%(?:25)*[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\[\"'/]"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp;)+|&(?:quot|apos|equals|colon|lt|gt);"
 )
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
-MAX_INFLATED = 64 << 20
+LETTERS = re.compile(r"[A-Za-z0-9+/_-]+")
+# One line or several. Less than 19 letters decode to less than the shortest secret.
+BASE64 = re.compile(r"(?<![L])(?=[L]{19}|[L]++\r?\n[ \t]*[L])[L]++(?:\r?\n[ \t]*[L]++)*+".replace("L", "A-Za-z0-9+/_-"))
+COMPRESSED = re.compile("\x1f\x8b|x[\x01^\x9c\xda]")
+WIDE = re.compile("(?:[\x01-\x7f]\0(?:\0\0)?){13,}+[\x01-\x7f]?")  # ASCII as UTF-16 or UTF-32, of either byte order
+PART_BYTES = 1 << 20
+BORDERS = (b",", b"(", b")", b"[", b"]", b"<", b">", b"!", b"?", b"|", b"\0\0\0\0")  # no secret or encoded stretch holds these
 
 FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: int, end: int, layer: int>>"
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())])
@@ -58,20 +64,51 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, m.start(), m.end()
 
 
-def readable(data: bytes) -> str | None:
-    """Decoded bytes as text: inflated if compressed, None if they are neither."""
-    for magic, bits in ((b"\x1f\x8b", 31), (b"\x78", 15)):
-        if data.startswith(magic):
+def inflate(data: bytes) -> Iterator[bytes]:
+    """What gzip or zlib streams, one after the other, hold; of damaged ones all before the damage."""
+    at = 0
+    while COMPRESSED.match(data[at : at + 2].decode("latin-1")):
+        stream = zlib.decompressobj(47)
+        while at < len(data) and not stream.eof:
             try:
-                data = zlib.decompressobj(bits).decompress(data, MAX_INFLATED)
-                break
+                yield stream.decompress(data[at : at + 1])  # single bytes bound what comes out at once
             except zlib.error:
-                pass
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and sum(c.isprintable() or c.isspace() for c in text) == len(text) else None
+                return
+            at += 1
+
+
+def inflated(data: bytes) -> Iterator[str]:
+    """Compressed data to its end, in parts between which no secret or encoded stretch is cut."""
+    pieces, size, least = [], 0, PART_BYTES
+    for piece in inflate(data):
+        pieces.append(piece)
+        size += len(piece)
+        if size >= least:
+            part = b"".join(pieces)
+            cut = 0 if COMPRESSED.match(part[:2].decode("latin-1")) else 1 + max(map(part.rfind, BORDERS))
+            if cut:
+                yield part[:cut].decode("latin-1")
+            pieces, size = [part[cut:]], len(part) - cut
+            least = 2 * size + PART_BYTES
+    yield b"".join(pieces).decode("latin-1")
+
+
+def joined_lines(widths: list[int]) -> set[tuple[int, int]]:
+    """Which of successive lines may be one base64 text: first line, and the one after the last.
+
+    Wrapped text has lines of one width and a shorter last one; its first line
+    may stand behind other text. Each line may also be a text of its own.
+    """
+    found = {(i, i + 1) for i in range(len(widths))} | {(0, len(widths))}
+    first = 0
+    while first < len(widths):
+        end = first + 1
+        while end < len(widths) and widths[end] == widths[first]:
+            end += 1
+        last = end + (end < len(widths) and widths[end] < widths[first])
+        found |= {(first, last), (max(0, first - 1), last)}
+        first = end
+    return found
 
 
 def unescape(escape: str) -> str:
@@ -109,18 +146,24 @@ def unwrapped(text: str) -> Iterator[Layer]:
     """What a text and the encoded stretches in it decode to."""
     if new := unescaped(text):
         yield new
+    if COMPRESSED.match(text):
+        for new in inflated(text.encode("latin-1", "replace")):
+            yield new, np.broadcast_to(0, len(new)), np.broadcast_to(len(text), len(new))
+    if "\0" in text:
+        for m in WIDE.finditer(text):
+            start = m.start() + np.flatnonzero(np.frombuffer(m[0].encode(), np.uint8))
+            yield m[0].replace("\0", ""), start, start + 1
     for m in BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        if new := readable(data):
-            if len(new) == len(data):  # neither inflated nor with longer characters: three bytes for four letters
-                start = m.start() + np.arange(len(new)) * 4 // 3
-                yield new, start, np.minimum(m.end(), start + 2)
-            else:
-                yield new, np.broadcast_to(m.start(), len(new)), np.broadcast_to(m.end(), len(new))
+        lines = [x.span() for x in LETTERS.finditer(text, *m.span())]
+        for first, last in sorted(joined_lines([b - a for a, b in lines])):
+            letters = "".join(text[a:b] for a, b in lines[first:last]).replace("-", "+").replace("_", "/")
+            if len(letters) < 19:
+                continue
+            letters = letters[: len(letters) - (len(letters) % 4 == 1)]  # a single letter left over holds no byte
+            data = base64.b64decode(letters + "=" * (-len(letters) % 4))
+            place = np.concatenate([np.arange(a, b) for a, b in lines[first:last]])
+            at = np.arange(len(data)) * 4 // 3  # three bytes for four letters
+            yield data.decode("latin-1"), place[at], place[at + 1] + 1
 
 
 def scan(text: str) -> list[tuple[str, int, int, int]]:
@@ -160,8 +203,7 @@ def secret_scan(documents: DataFrame) -> DataFrame:
 
     Layer 0 is the text itself. Null and empty texts have no findings;
     repeated rows give a row each; other columns are ignored. Compressed
-    layers are read up to MAX_INFLATED bytes, against texts made to fill the
-    memory.
+    layers are read to their end, in parts.
     """
     return documents.select("doc_id", "text").mapInArrow(scan_batches, FINDINGS)
 

@@ -172,6 +172,20 @@ def test_every_copy_of_an_encoded_secret():
     assert len(scan(f"{text} and {text}")) == 2
 
 
+def test_secrets_in_any_decoded_bytes():
+    secret = "token = abcdefgh1234"  # made up for this test
+    wrapped = lambda data, width=76: re.sub(f"(.{{{width}}})", r"\1\n", base64.b64encode(data).decode())
+    noise = np.random.default_rng(1).bytes(600)
+    letters = "".join(f"{x:x}, " for x in noise).encode()
+    datas = [b"\0" + secret.encode(), b"\x1b[1m" + secret.encode(), b"\xff\xfe\x80" + secret.encode() + b"\xe9", f"\ufeff\u200b{secret}".encode()]
+    datas += [secret.encode(code) for code in ("utf-16", "utf-16-be", "utf-16-le", "utf-32")]
+    datas += [gzip.compress(letters + secret.encode()), gzip.compress(gzip.compress(secret.encode())), gzip.compress(b"a") + gzip.compress(secret.encode())]
+    datas += [b"," * 45 + secret.encode() + b"," * 80, gzip.compress(b"some text, " * 6_500_000 + secret.encode())]
+    for data in datas:
+        for text in (wrapped(data), "Some words before\nkey: " + wrapped(data) + "\nand after"):
+            assert "assign" in [x[0] for x in scan(text)], (data[:40], text[:80])
+
+
 def test_source_mix(documents, nothing, texts):
     assert targets({"a": 10, "b": 10, None: 10}) == {"a": 5.0, "b": 10.0, None: 15.0}
     assert targets({"a": 100, "b": 1}) == {"b": 3.0, "a": 98.0}
