@@ -26,7 +26,7 @@ from recolens.llm.tables import read_table
 from recolens.session import cut_lineage
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
@@ -36,6 +36,7 @@ BLOCKS = frozenset(
 )
 #: Elements that hold no part of an article.
 OUTSIDE_TAGS = frozenset("head nav header footer aside form menu dialog button select svg canvas object audio video search".split()) | RAW
+ARTICLE_PARTS = frozenset("header footer aside".split())  # within an article these are its own headline, footnotes and boxes
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 #: Words in class names and ids of menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
 OUTSIDE_NAMES = frozenset(
@@ -43,7 +44,10 @@ OUTSIDE_NAMES = frozenset(
     "pagination header masthead topbar footer cookie cookies consent gdpr notice notices notification alert popup modal overlay newsletter subscribe subscription "
     "signup login register search comment comments commentlist respond replies disqus share sharing social related recommended recommendations trending widget toolbar skip".split()
 )
+#: Words that ids of such elements hold besides. Other ids are mostly made from headings, as "related-work" is.
+LAYOUT_NAMES = frozenset("site page main top bottom left right bar box block area section wrapper wrap container inner outer list links form content posts articles".split())
 NOT_ITSELF = frozenset("has with no without".split())  # "has-sidebar" is not a sidebar
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WHOLE = frozenset("html body article main".split())
 
 
@@ -54,14 +58,24 @@ class Text(NamedTuple):
     text: str
 
 
-def described(tag: str, attributes: str) -> tuple[str, bool]:
-    """Label of an element (tag, id or class) and whether it lies outside articles."""
+def described(tag: str, attributes: str, in_article: bool = False) -> tuple[str, bool]:
+    """Label of an element (tag, id or class) and whether it lies outside articles.
+
+    Within an article names do not count: they are as likely to tell what the
+    text is about.
+    """
     found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    names = [re.split(r"[^a-z0-9]+", name) for name in f"{found.get('class', '')} {found.get('id', '')}".split()]
-    named = any(OUTSIDE_NAMES & set(words) and not NOT_ITSELF & set(words) for words in names)
-    outside = tag in OUTSIDE_TAGS or tag not in WHOLE and (named or found.get("role") in OUTSIDE_ROLES or "hidden" in found)
-    if found.get("role") == "main" or found.get("itemprop") == "articlebody":
+    if found.get("itemprop") == "articlebody":
+        return "article", False
+    if found.get("role") == "main":
         return "main", False
+    split = lambda names: [set(re.split(r"[^a-z0-9]+", name)) - {""} for name in names.split()]
+    named = not in_article and tag not in WHOLE and (
+        any(OUTSIDE_NAMES & words and not NOT_ITSELF & words for words in split(found.get("class", "")))
+        or tag not in HEADINGS and any(OUTSIDE_NAMES & words and words <= OUTSIDE_NAMES | LAYOUT_NAMES for words in split(found.get("id", "")))
+    )
+    outside = tag in OUTSIDE_TAGS and not (in_article and tag in ARTICLE_PARTS)
+    outside = outside or named or tag not in WHOLE and (found.get("role") in OUTSIDE_ROLES or "hidden" in found)
     label = found.get("class", "").split()[:1] or found.get("id", "").split()[:1]
     return ".".join([tag, *label]), outside
 
@@ -120,8 +134,8 @@ def parse(page: str) -> tuple[Counter, list[Text]]:
             continue
         if tag in ("td", "th"):
             texts.append(Text(stack[-1][1], stack[-1][2], block, " "))
-        label, outside = described(tag, m[3])
-        if tag in BLOCKS or outside or label == "main":
+        label, outside = described(tag, m[3], ">article" in stack[-1][1])
+        if tag in BLOCKS or outside or label in ("article", "main"):
             path = f"{stack[-1][1]}>{label}"
             opened[path] += 1
             stack.append((tag, path, outside or stack[-1][2]))

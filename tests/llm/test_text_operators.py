@@ -226,6 +226,16 @@ def test_page_text(spark):
     assert got == {i: f"Head\ntext {i}" for i in range(20)} | {20: "", 21: "", 22: "plain"}
 
 
+@pytest.mark.parametrize("body", ["<article>{}</article>", '<div id="content">{}</div><div id="site-footer">end</div>'])
+def test_article_text_under_names_of_other_parts(body):
+    parts = [
+        '<h2 id="search-algorithms">one</h2>', '<section id="related-work"><p>two</section>', '<h2 id="comment-syntax">three</h2>',
+        '<div style="overflow:hidden">four</div>', '<div aria-hidden="false">five</div>', '<div data-id="menu">six</div>', "<div hidden>gone</div>",
+    ]
+    assert main_text(body.format("".join(parts))) == "one\ntwo\nthree\nfour\nfive\nsix"
+    assert main_text('<article><header><h1>Head</h1></header><p>text<div class="search">more</div></article>') == "Head\ntext\nmore"
+
+
 def test_pipeline_gives_token_ids(spark, data_dir):
     import corpus_pipeline
 
