@@ -1,12 +1,11 @@
 """Main text of web pages by the template that pages of one host share.
 
-Pages of a host come from the same templates. An element of the template
-stands on page after page in the same numbers, so elements with equal
-occurrence vectors (how often each page of the host holds them) form a class.
-Classes whose elements stand once on each of their pages nest into the host's
-template; what lies between its elements are slots. The slot that holds the
-article is found once per host, by its markup or else by how much changing
-text it holds, and is then read from every page.
+Pages of a host come from the same templates. An element that stands once on
+each of many pages belongs to the host's template; if it also holds the same
+text on all of them, that text is the template's and not the article's, within
+the article too. The element that holds the article is found once per host, by
+its markup or else by how much changing text it holds, and is then read from
+every page.
 """
 
 from __future__ import annotations
@@ -166,21 +165,35 @@ def article_slot(elements: dict[str, int]) -> str:
     return max(most, key=lambda p: (p.count(">"), p), default="")
 
 
+def template_texts(constant: set[str], filled: set[str], slot: str) -> list[str]:
+    """Of template elements with one text, those whose text is not the article's.
+
+    Headings such as "Summary" come back in article after article. They go
+    only with all that stands beside them (``filled`` has all elements with
+    text), and never from the article's own level.
+    """
+    changing = {slot}  # elements that hold changing text, and the article
+    for path in filled - constant:
+        while path:
+            changing.add(path)
+            path = path.rpartition(">")[0]
+    heading = lambda path: path.rpartition(">")[2].split(".")[0] in HEADINGS
+    return sorted(path for path in constant if not (heading(path) and path.rpartition(">")[0] in changing))
+
+
 def host_template(elements: list, pages: int) -> dict:
     """The article's slot, and elements whose text is part of the template, from a host's elements.
 
-    Elements with one occurrence vector are a class. A class belongs to the
-    template if it stands on a tenth of the host's pages, two at least, and
-    once on each.
+    An element belongs to the template if it stands on a tenth of the host's
+    pages, two at least, and once on each.
     """
-    classes = defaultdict(list)
-    for e in elements:
-        classes[e["pages"], e["vector"]].append(e)
-    valid = [e for (n, _), members in classes.items() for e in members if n >= max(2, pages / 10) and all(x["once"] for x in members)]
-    fixed = [e["path"] for e in valid if e["constant"] and e["pages"] >= 5 and e["chars"]]
-    chars = {e["path"]: e["chars"] for e in elements if not e["outside"]}
-    slot = article_slot({p: n for p, n in chars.items() if p not in fixed}) if valid else ""
-    return {"slot": slot if any(e["path"] == slot for e in valid) else "", "fixed": fixed}
+    valid = {e["path"]: e for e in elements if e["once"] and e["pages"] >= max(2, pages / 10)}
+    constant = {path for path, e in valid.items() if e["constant"] and e["pages"] >= 5 and e["chars"]}
+    inside = {e["path"]: e["chars"] for e in elements if not e["outside"]}
+    filled = {path for path, n in inside.items() if n}
+    slot = article_slot({path: n for path, n in inside.items() if path not in constant}) if valid else ""
+    fixed = template_texts(constant & filled, filled, slot)
+    return {"slot": slot if slot in valid else "", "fixed": fixed}
 
 
 def main_text(page: str, slot: str = "", fixed: tuple[str, ...] = ()) -> str:
@@ -198,17 +211,16 @@ def main_text(page: str, slot: str = "", fixed: tuple[str, ...] = ()) -> str:
             if not t.outside:
                 own[t.path] += len(t.text)
         slot = article_slot({p: n for p, n in own.items() if n or p.rpartition(">")[2].split(".")[0] in ("article", "main")})
-    marked = slot.rpartition(">")[2].split(".")[0] in ("article", "main")
     blocks: dict[int, list[str]] = {}
     for t in texts:
-        if not t.outside and within(t.path, slot) and (marked or t.path not in fixed):
+        if not t.outside and within(t.path, slot) and t.path not in fixed:
             blocks.setdefault(t.block, []).append(t.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 
 def page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and element: how often it occurs, its own text's length and hash."""
+    """A row per page and element: how often it occurs, its own text's length and hash, and the hash of all text of the page."""
     for batch in batches:
         rows = []
         for host, number, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
@@ -216,12 +228,13 @@ def page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own, outside = defaultdict(list), {t.path: t.outside for t in texts}
             for t in texts:
                 own[t.path].append(t.text)
+            whole = xxhash.xxh64_intdigest("".join(t.text for t in texts if not t.outside)) >> 1
             for path, count in opened.items():
                 text = "".join(own.get(path, ())).strip()
-                rows.append((host, number, path, count, len(text), xxhash.xxh64_intdigest(text) >> 1, outside.get(path, False)))
-        columns = list(zip(*rows)) or [[]] * 7
-        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page_id", "path", "count", "chars", "text", "outside"])
+                rows.append((host, number, path, count, len(text), xxhash.xxh64_intdigest(text) >> 1, outside.get(path, False), whole))
+        columns = list(zip(*rows)) or [[]] * 8
+        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page_id", "path", "count", "chars", "text", "outside", "whole"])
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -233,20 +246,20 @@ def with_host(pages: DataFrame) -> DataFrame:
 def templates(pages: DataFrame) -> DataFrame:
     """One row per host: the article's slot and the elements with template text."""
     elements = with_host(pages).select("host", "page_id", "html").mapInArrow(
-        page_elements, "host string, page_id bigint, path string, count int, chars bigint, text bigint, outside boolean"
+        page_elements, "host string, page_id bigint, path string, count int, chars bigint, text bigint, outside boolean, whole bigint"
     )
     by_path = elements.groupBy("host", "path").agg(
         F.count("*").alias("pages"),
-        F.bit_xor(F.xxhash64("page_id", "count")).alias("vector"),
         (F.max("count") == 1).alias("once"),
         F.sum("chars").alias("chars"),
-        (F.min("text") == F.max("text")).alias("constant"),
+        # Copies of one article have all its elements in common, which makes none of them a template's.
+        ((F.min("text") == F.max("text")) & (F.min("whole") < F.max("whole"))).alias("constant"),
         F.max("outside").alias("outside"),
     )
     # Every page has a root element, so the commonest element tells the host's pages. Elements
     # on under a hundredth of them are no template, which bounds what is gathered per host.
     sizes = by_path.groupBy("host").agg(F.max("pages").alias("all_pages"))
-    element = F.struct("path", "pages", "vector", "once", "chars", "constant", "outside")
+    element = F.struct("path", "pages", "once", "chars", "constant", "outside")
     gathered = by_path.join(sizes, "host").where("pages >= 2 and pages * 100 >= all_pages").groupBy("host", "all_pages").agg(F.collect_list(element).alias("elements"))
 
     @F.udf("struct<slot: string, fixed: array<string>>")

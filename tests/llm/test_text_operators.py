@@ -236,6 +236,20 @@ def test_article_text_under_names_of_other_parts(body):
     assert main_text('<article><header><h1>Head</h1></header><p>text<div class="search">more</div></article>') == "Head\ntext\nmore"
 
 
+def test_text_that_a_host_repeats_within_its_articles(spark):
+    promo = '<div class="box7"><h3>Our app</h3><p>Get it now.</div>'
+    article = lambda i: f'<article><h1>Head</h1><p>text {i}<p>more {i}<section class="s"><h2>Summary</h2><p>short {i}</section>{promo}</article>'
+    rows = [(i, f"https://host.example/{i}", article(i)) for i in range(20)]
+    rows += [(i, f"https://copies.example/{i}", article(0)) for i in range(20, 40)]
+    rows += [(i, f"https://same.example/{i}", "<article><h1>Head</h1><p>only text</article>") for i in range(40, 60)]
+    rows += [(i, f"https://host.example/{i}", "<article><h1>Head</h1><p>copied<blockquote>quoted</blockquote></article>") for i in range(60, 70)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i] == "Head\ncopied\nquoted" for i in range(60, 70))
+    assert all(got[i] == f"Head\ntext {i}\nmore {i}\nSummary\nshort {i}" for i in range(20))
+    assert all(got[i].startswith("Head\ntext 0\nmore 0\nSummary\nshort 0") for i in range(20, 40))
+    assert all(got[i] == "Head\nonly text" for i in range(40, 60))
+
+
 def test_pipeline_gives_token_ids(spark, data_dir):
     import corpus_pipeline
 
