@@ -62,11 +62,16 @@ def spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - n), n)
 
 
+def listed_values(lists: pa.Array) -> tuple[np.ndarray | pa.StructArray, np.ndarray]:
+    """Values of a list column, and the row each belongs to."""
+    counts = np.diff(np.asarray(lists.offsets)) if lists.null_count == 0 else np.array([len(x) if x is not None else 0 for x in lists.to_pylist()])
+    values = lists.flatten()
+    return values if pa.types.is_struct(values.type) else np.asarray(values), np.repeat(np.arange(len(lists)), counts)
+
+
 def listed(column: pa.Array, w: Words) -> tuple[np.ndarray, np.ndarray]:
     """Values of a list column for the texts of a block, and the text each belongs to."""
-    lists = column[w.rows]
-    counts = np.diff(np.asarray(lists.offsets)) if lists.null_count == 0 else np.array([len(x) if x is not None else 0 for x in lists.to_pylist()])
-    return np.asarray(lists.flatten()), np.repeat(np.arange(len(lists)), counts)
+    return listed_values(column[w.rows])
 
 
 def run_windows(w: Words, runs: pa.Array) -> np.ndarray:
