@@ -296,7 +296,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     # One exchange of the texts serves both the suffixes and the cutting.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = originals.repartition(partitions, "doc_id")
-    sorted_suffixes = dealt.join(suspect, "doc_id").select("doc_id", "version", "text", "runs").mapInArrow(partial(suffixes, length=length), SUFFIXES)
+    listed = dealt.join(suspect, "doc_id", "left").select("doc_id", "version", "text", F.coalesce("runs", F.array().cast("array<bigint>")).alias("runs"))
+    sorted_suffixes = listed.mapInArrow(partial(suffixes, length=length), SUFFIXES)
     sorted_suffixes = sorted_suffixes.repartitionByRange(partitions, "suffix", "before", "doc_id").sortWithinPartitions("suffix")
     found = sorted_suffixes.mapInArrow(partial(compare, length=length, size=BLOCK_SUFFIXES), FOUND)
     least = F.min("doc_id").over(Window.partitionBy("key", "window"))
