@@ -5,8 +5,8 @@ fixed number of min-hash tokens. A run puts documents that share a sampled
 token into one bucket and splits buckets that are still large on further
 sampled tokens, chosen by the path that led there; small buckets are compared
 in full. Similar documents stay together on most paths, others part soon.
-Runs are repeated until a pair at the threshold is met with the wanted
-probability.
+There are as many runs as it takes for a pair at the threshold to be met with
+the wanted probability.
 
 Documents with equal shingles are one text from the start. Candidates are
 then compared exactly, block by block, which counts every link without ever
@@ -15,6 +15,7 @@ listing the pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,10 +30,10 @@ from recolens.llm.textarrays import Words, mix, word_blocks
 from recolens.session import cut_lineage
 
 TOKENS = 64
-RUNS = 8
 DEPTH = 6
 SMALL_BUCKET = 64
-BLOCK_TEXTS = 1_000
+BLOCK_TEXTS = 1_000  # texts of a block at most, on average
+BLOCK_SHINGLES = 150_000  # and their shingles, which bounds a task's memory however long the texts are
 BITS = 44
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -119,12 +120,26 @@ def compare_buckets(batches: Iterator[pa.RecordBatch], least: float) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*edges)], ["a", "b"])
 
 
-def chosen_paths(texts: DataFrame, least: float) -> DataFrame:
+def runs_for(recall: float, threshold: float) -> int:
+    """Runs after which two texts at the threshold have met in a small bucket with the wanted probability.
+
+    The worst case is a pair whose buckets stay large at every depth. A path
+    goes on with one further token, every fourth time with two, and the pair
+    stays together on each with a chance of its similarity.
+    """
+    together = 1.0
+    for _ in range(DEPTH - 1):
+        apart = 1 - threshold * together
+        together = 1 - (0.75 * apart + 0.25 * apart**2)
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold * together)))
+
+
+def chosen_paths(texts: DataFrame, least: float, runs: int) -> DataFrame:
     """Edges (a, b) that connect the texts which may be similar."""
     token = lambda number: F.element_at("tokens", (F.pmod(number, F.lit(TOKENS)) + 1).cast("int"))
     step = lambda path, number: F.xxhash64(path, number, token(number))
-    runs = texts.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
-    paths = runs.select("doc_id", step(F.col("run"), F.col("run") * 7 + 3).alias("path"))
+    started = texts.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    paths = started.select("doc_id", step(F.col("run"), F.col("run") * 7 + 3).alias("path"))
     found: list[DataFrame] = []
     for depth in range(DEPTH):
         paths = cut_lineage(paths, "paths")
@@ -162,9 +177,9 @@ def similar_in_cell(left: list[np.ndarray], right: list[np.ndarray], threshold:
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(often.sum()), 4_096):
-        part = slice(*np.searchsorted(columns, (start, start + 4_096)))
-        table = np.zeros((len(left) + len(right), min(4_096, int(often.sum()) - start)), np.float32)
+    for start in range(0, int(often.sum()), 1_024):
+        part = slice(*np.searchsorted(columns, (start, start + 1_024)))
+        table = np.zeros((len(left) + len(right), min(1_024, int(often.sum()) - start)), np.float32)
         table[rows[part], columns[part] - start] = 1
         common += table[: len(left)] @ table[len(left) :].T
     return common >= threshold * (sizes[0][:, None] + sizes[1][None] - common) - 1e-4
@@ -190,17 +205,22 @@ def compare_cells(batches: Iterator[pa.RecordBatch], width: int, threshold: floa
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[linked(both)]), pa.array((both @ copies.astype(np.float64)).astype(np.int64))], ["a", "b", "links"])
 
 
-def exact_links(documents: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Links of the candidate texts (doc_id, copies, component), compared in cells of two blocks at most.
+def blocks_of(candidates: DataFrame) -> DataFrame:
+    """Candidates (doc_id, copies, n, component), their component's number of blocks, and the block of each."""
+    count = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)
+    sizes = candidates.groupBy("component").agg(F.ceil(count).alias("blocks"))
+    return candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
+
+def exact_links(documents: DataFrame, blocked: DataFrame, width: int, threshold: float, across: bool = True) -> DataFrame:
+    """Links between the texts of ``blocks_of``, compared in cells of two blocks at most.
 
-    A component is cut into blocks of about BLOCK_TEXTS texts, and each pair
-    of its blocks is a cell of its own.
+    Each pair of a component's blocks is a cell of its own; without
+    ``across``, texts are compared within their block alone.
     """
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
-    blocked = candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     rows = documents.select("doc_id", "text").join(blocked, "doc_id")
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    cells = rows.select("doc_id", "text", "copies", "component", "block", other).select(
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1) if across else F.array("block")
+    cells = rows.select("doc_id", "text", "copies", "component", "block", F.explode(others).alias("other")).select(
         F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
         "doc_id", "copies", (F.col("block") <= F.col("other")).alias("left"), "text",
     )
@@ -209,23 +229,55 @@ def exact_links(documents: DataFrame, candidates: DataFrame, width: int, thresho
     )
 
 
-def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, class_id and n_links.
+def classes_of(documents: DataFrame, candidates: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Edges (a, b) that connect exactly the candidates which links connect, without counting all links.
 
-    ``n_links`` counts the other documents whose word shingles have at least
-    the threshold's Jaccard similarity with this one's, copies included.
-    Documents connected by links form a class, named by its smallest id. Null
-    texts and texts without words have no links. Rows that repeat an id count
-    as one document.
+    Texts are first compared within their blocks. Where a component has
+    several, one text of each class found so far is compared with those of
+    other blocks, which joins a large group of copies at once. Only components
+    that still fall apart are compared in full.
     """
+    blocked = cut_lineage(blocks_of(candidates), "blocks")
+    near = cut_lineage(exact_links(documents, blocked, width, threshold, across=False).select("a", "b"), "links")
+    large = blocked.where("blocks > 1")
+    if large.isEmpty():
+        return near
+    firsts = large.join(near.where("a = b").select(F.col("a").alias("doc_id")), "doc_id", "left_semi").drop("blocks", "block")
+    near = near.union(cut_lineage(exact_links(documents, blocks_of(firsts), width, threshold).select("a", "b"), "links"))
+    joined = components(near).withColumnRenamed("component", "class")
+    classes = large.join(joined, F.col("doc_id") == F.col("vertex"), "left").select("component", F.coalesce("class", "doc_id").alias("class"))
+    apart = classes.groupBy("component").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
+    rest = cut_lineage(large.join(apart, "component", "left_semi"), "blocks")
+    return near if rest.isEmpty() else near.union(exact_links(documents, rest, width, threshold).select("a", "b"))
+
+
+def similar_texts(documents: DataFrame, width: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Which text each document has (doc_id, same, n), the different texts, and those that may be similar, by component."""
     signed = documents.select("doc_id", "text").mapInArrow(partial(signatures, width=width), "doc_id bigint, n bigint, same bigint, tokens array<int>")
     signed = cut_lineage(signed, "signatures")
     members = signed.select("doc_id", F.when(F.col("n") > 0, F.col("same")).alias("same"), "n").distinct()
     texts = members.where("same is not null").groupBy("same", "n").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
     texts = cut_lineage(texts, "texts")
     tokens = cut_lineage(signed.join(texts.select(F.col("text_id").alias("doc_id"), "same", "n"), ["doc_id", "same", "n"], "left_semi").select("doc_id", "tokens").dropDuplicates(["doc_id"]), "tokens")
-    candidates = components(chosen_paths(tokens, threshold - 0.15)).join(texts.select(F.col("text_id").alias("vertex"), "copies"), "vertex").withColumnRenamed("vertex", "doc_id")
-    exact = cut_lineage(exact_links(documents, candidates, width, threshold), "links")
+    # Of TOKENS tokens, a pair at the threshold shares far more than this but for one case in thousands.
+    found = components(chosen_paths(tokens, threshold - 0.2, runs_for(recall, threshold)))
+    candidates = found.join(texts.select(F.col("text_id").alias("vertex"), "copies", "n"), "vertex").withColumnRenamed("vertex", "doc_id")
+    return members, texts, candidates
+
+
+def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """One row per document: doc_id, class_id and n_links.
+
+    ``n_links`` counts the other documents whose word shingles have at least
+    the threshold's Jaccard similarity with this one's, copies included. A
+    pair at the threshold is found with a chance of ``recall`` at least; more
+    similar ones, and those linked through others, hardly ever escape.
+    Documents connected by links form a class, named by its smallest id. Null
+    texts and texts without words have no links. Rows that repeat an id count
+    as one document.
+    """
+    members, texts, candidates = similar_texts(documents, width, threshold, recall)
+    exact = cut_lineage(exact_links(documents, blocks_of(candidates), width, threshold), "links")
     links = exact.groupBy("a").agg(F.sum("links").alias("links"))
     classes = components(exact).join(links, F.col("vertex") == F.col("a")).select(F.col("vertex").alias("text_id"), "component", "links")
     by_text = texts.join(classes, "text_id", "left").select("same", "n", "text_id", "component", "copies", "links")
@@ -236,10 +288,17 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8) -
     )
 
 
-def without_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
-    """The documents, of each class only the one with the smallest id; all columns stay as they are."""
-    kept = jaccard_join(documents, **settings).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+def without_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """The documents, of each class of ``jaccard_join`` only the one with the smallest id; all columns stay as they are.
+
+    Rows without an id stay, and so do rows that repeat the id of one that stays.
+    """
+    members, texts, candidates = similar_texts(documents, width, threshold, recall)
+    classes = components(classes_of(documents, candidates, width, threshold))
+    # A text's first document stands for it unless its class has a smaller id.
+    kept = texts.join(classes, F.col("text_id") == F.col("vertex"), "left").where("component is null or component = text_id")
+    dropped = members.where("same is not null").join(kept.select(F.col("text_id").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
 
 
 def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Main text of web pages by the template that pages of one host share.
 
-Pages of a host come from the same templates. An element that stands once on
-each of many pages belongs to the host's template; if it also holds the same
-text on all of them, that text is the template's and not the article's, within
-the article too. The element that holds the article is found once per host, by
-its markup or else by how much changing text it holds, and is then read from
-every page.
+Pages of a host come from the same templates. Elements that stand on exactly
+the same pages, as often on each, form an equivalence class. A class whose
+elements stand once on each of its pages is a piece of template, and since an
+element lies within its parent, so do the pieces: an outer one for all pages of
+a layout, and inner ones for what only some pages have. Between their tags are
+the slots with changing text. The article's slot is read from every page that
+has it. Within it, an inner piece without any slot, such as a promotion that
+some pages repeat word for word, is template and goes.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -46,22 +48,31 @@ OUTSIDE_NAMES = frozenset(
 #: Words that ids of such elements hold besides. Other ids are mostly made from headings, as "related-work" is.
 LAYOUT_NAMES = frozenset("site page main top bottom left right bar box block area section wrapper wrap container inner outer list links form content posts articles".split())
 NOT_ITSELF = frozenset("has with no without".split())  # "has-sidebar" is not a sidebar
+OWN_PARTS = frozenset("header footer aside masthead".split())  # names of an article's own parts, as the tags are
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-WHOLE = frozenset("html body article main".split())
+MARKS = ("article", "main")
+BOXES = frozenset("center div section td".split())  # what an article without a mark of its own can be in
+PIECE_PAGES = 5  # pages on which a piece of template stands at least
+ELEMENTS = "host string, page_id bigint, path bigint, parent bigint, depth int, kind string, times int, chars bigint, text bigint, outside boolean, whole bigint"
 
 
-class Text(NamedTuple):
-    path: str
+@dataclass(slots=True)
+class Element:
+    """An element of a page. ``path`` stands for the labels of all elements down to it."""
+
+    tag: str
+    path: int
+    parent: int  # its number on the page
+    depth: int
+    kind: str  # "article" or "main" if marked as such, "box", or "" for all others
     outside: bool
-    block: int
-    text: str
 
 
 def described(tag: str, attributes: str, in_article: bool = False) -> tuple[str, bool]:
     """Label of an element (tag, id or class) and whether it lies outside articles.
 
-    Within an article names do not count: they are as likely to tell what the
-    text is about.
+    Within an article, and on the article itself, a name counts only if it
+    says nothing else: "related-work" is as likely to tell what the text is about.
     """
     found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     if found.get("itemprop") == "articlebody":
@@ -69,38 +80,48 @@ def described(tag: str, attributes: str, in_article: bool = False) -> tuple[str,
     if found.get("role") == "main":
         return "main", False
     split = lambda names: [set(re.split(r"[^a-z0-9]+", name)) - {""} for name in names.split()]
-    named = not in_article and tag not in WHOLE and (
-        any(OUTSIDE_NAMES & words and not NOT_ITSELF & words for words in split(found.get("class", "")))
-        or tag not in HEADINGS and any(OUTSIDE_NAMES & words and words <= OUTSIDE_NAMES | LAYOUT_NAMES for words in split(found.get("id", "")))
+    parts = OUTSIDE_NAMES - OWN_PARTS if in_article else OUTSIDE_NAMES
+    only = lambda words: bool(parts & words) and words <= OUTSIDE_NAMES | LAYOUT_NAMES
+    loose = lambda words: bool(parts & words) and not NOT_ITSELF & words
+    named = tag not in ("html", "body") and (
+        any(map(only if in_article or tag in MARKS else loose, split(found.get("class", "")))) or tag not in HEADINGS and any(map(only, split(found.get("id", ""))))
     )
     outside = tag in OUTSIDE_TAGS and not (in_article and tag in ARTICLE_PARTS)
-    outside = outside or named or tag not in WHOLE and (found.get("role") in OUTSIDE_ROLES or "hidden" in found)
+    outside = outside or named or tag not in ("html", "body", *MARKS) and (found.get("role") in OUTSIDE_ROLES or "hidden" in found)
     label = found.get("class", "").split()[:1] or found.get("id", "").split()[:1]
     return ".".join([tag, *label]), outside
 
 
-def parse(page: str) -> tuple[Counter, list[Text]]:
-    """How often each element path occurs, and the page's texts in order.
+def parse(page: str, fixed: frozenset[int] = frozenset()) -> tuple[list[Element], list[tuple[int, int, str]]]:
+    """The elements of a page, each after its parent, and its texts as (element, block, text).
 
     Missing end tags are supplied as browsers do for paragraphs, list items
-    and closed parents; what markup cannot be read as a tag is text.
+    and closed parents; what markup cannot be read as a tag is text. Elements
+    whose path is in ``fixed`` count as outside the article. Takes time in
+    proportion to the page's length, however deep elements are nested.
     """
-    opened: Counter = Counter()
-    texts: list[Text] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    elements = [Element("", 0, 0, 0, "", False)]
+    texts: list[tuple[int, int, str]] = []
+    stack = [0]
+    opened: defaultdict[str, list[int]] = defaultdict(list)  # places in the stack, by tag, and of blocks and marks
     at, block = 0, 0
 
-    def close(index: int) -> None:
+    def close(place: int) -> None:
         nonlocal block
-        block += any(tag in BLOCKS for tag, _, _ in stack[index:])
-        del stack[index:]
+        while len(stack) > place:
+            element = elements[stack.pop()]
+            opened[element.tag].pop()
+            if element.tag in BLOCKS:
+                opened["#block"].pop()
+                block += 1
+            if element.kind in MARKS:
+                opened["#mark"].pop()
 
     while at < len(page):
         m = TAG.search(page, at)
         until = m.start() if m else len(page)
         if until > at:
-            _, path, outside = stack[-1]
-            texts.append(Text(path, outside, block, html.unescape(page[at:until])))
+            texts.append((stack[-1], block, html.unescape(page[at:until])))
         if not m:
             break
         at = m.end()
@@ -108,133 +129,148 @@ def parse(page: str) -> tuple[Counter, list[Text]]:
             continue
         tag = m[2].lower()
         if m[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    close(i)
-                    break
-                if stack[i][0] in ("article", "main") and tag not in ("body", "html"):
-                    break
+            # An end tag does not reach out of an article, but for those of the whole page.
+            border = opened["#mark"][-1] if opened["#mark"] and tag not in ("body", "html") else 0
+            if opened[tag] and opened[tag][-1] >= border:
+                close(opened[tag][-1])
             continue
         if tag in BLOCKS:
             block += 1
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == "p" or tag == stack[i][0] and tag in ("li", "dt", "dd", "tr", "option"):
-                    close(i)
-                    break
-                if stack[i][0] in BLOCKS:
-                    break
+            if opened["#block"]:
+                place = opened["#block"][-1]
+                last = elements[stack[place]].tag
+                if last == "p" or last == tag and tag in ("li", "dt", "dd", "tr", "option"):
+                    close(place)
         if tag in VOID:
-            if tag == "br" or tag in ("img", "hr"):
-                texts.append(Text(stack[-1][1], stack[-1][2], block, " "))
+            if tag in ("br", "img", "hr"):
+                texts.append((stack[-1], block, " "))
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if tag in ("td", "th"):
-            texts.append(Text(stack[-1][1], stack[-1][2], block, " "))
-        label, outside = described(tag, m[3], ">article" in stack[-1][1])
-        if tag in BLOCKS or outside or label in ("article", "main"):
-            path = f"{stack[-1][1]}>{label}"
-            opened[path] += 1
-            stack.append((tag, path, outside or stack[-1][2]))
-    return opened, texts
-
-
-def within(path: str, slot: str) -> bool:
-    return path == slot or path.startswith(slot + ">")
-
-
-def article_slot(elements: dict[str, int]) -> str:
-    """The element that holds the article, given how many characters each element holds itself.
+            texts.append((stack[-1], block, " "))
+        above = elements[stack[-1]]
+        label, outside = described(tag, m[3], bool(opened["#mark"]))
+        if tag in BLOCKS or outside or label in MARKS:
+            path = xxhash.xxh64_intdigest(re.sub(r"\d+", "", label), above.path) >> 1
+            name = label.split(".")[0]
+            kind = "" if outside else name if name in MARKS else "box" if name in BOXES else ""
+            for key in (tag, *["#block"] * (tag in BLOCKS), *["#mark"] * (kind in MARKS)):
+                opened[key].append(len(stack))
+            stack.append(len(elements))
+            elements.append(Element(tag, path, stack[-2], above.depth + 1, kind, outside or above.outside or path in fixed))
+    return elements, texts
+
+
+def best_slot(paths: dict[int, tuple[int, int, str]], chars: dict[int, float], share: float, least: float = 0) -> int:
+    """The element that holds the article, of elements given by path as (parent, depth, kind) with their own text's length.
 
     An element marked as article or main part wins, the one with most text if
-    there are several; else the deepest that holds most of the text.
-    """
-    below: defaultdict[str, int] = defaultdict(int)
-    for path, chars in elements.items():
-        parts = path.split(">")
-        for i in range(1, len(parts)):
-            below[">".join(parts[: i + 1])] += chars
-    for mark in ("article", "main"):
-        marked = [p for p in below if p.rpartition(">")[2].split(".")[0] == mark and f">{mark}" not in p.rpartition(">")[0]]
-        if marked:
-            return max(marked, key=lambda p: (below[p], p))
-    total = sum(elements.values())
-    most = [p for p, chars in below.items() if chars > 0.7 * total and p.rpartition(">")[2].split(".")[0] not in ("p", "li", "ul", "ol", "tr", "tbody", "table")]
-    return max(most, key=lambda p: (p.count(">"), p), default="")
-
-
-def template_texts(constant: set[str], filled: set[str], slot: str) -> list[str]:
-    """Of template elements with one text, those whose text is not the article's.
-
-    Headings such as "Summary" come back in article after article. They go
-    only with all that stands beside them (``filled`` has all elements with
-    text), and never from the article's own level.
-    """
-    changing = {slot}  # elements that hold changing text, and the article
-    for path in filled - constant:
-        while path:
-            changing.add(path)
-            path = path.rpartition(">")[0]
-    heading = lambda path: path.rpartition(">")[2].split(".")[0] in HEADINGS
-    return sorted(path for path in constant if not (heading(path) and path.rpartition(">")[0] in changing))
-
-
-def host_template(elements: list, pages: int) -> dict:
-    """The article's slot, and elements whose text is part of the template, from a host's elements.
-
-    An element belongs to the template if it stands on a tenth of the host's
-    pages, two at least, and once on each.
+    there are several; else the deepest box that holds the given share of the
+    text and a least amount. The number 0 stands for the whole page.
     """
-    valid = {e["path"]: e for e in elements if e["once"] and e["pages"] >= max(2, pages / 10)}
-    constant = {path for path, e in valid.items() if e["constant"] and e["pages"] >= 5 and e["chars"]}
-    inside = {e["path"]: e["chars"] for e in elements if not e["outside"]}
-    filled = {path for path, n in inside.items() if n}
-    slot = article_slot({path: n for path, n in inside.items() if path not in constant}) if valid else ""
-    fixed = template_texts(constant & filled, filled, slot)
-    return {"slot": slot if slot in valid else "", "fixed": fixed}
-
-
-def main_text(page: str, slot: str = "", fixed: tuple[str, ...] = ()) -> str:
+    below = dict.fromkeys(paths, 0.0) | chars
+    for path in sorted(paths, key=lambda p: -paths[p][1]):
+        parent = paths[path][0]
+        if parent in below and parent != path:
+            below[parent] += below[path]
+    for mark in MARKS:
+        if marked := [p for p in paths if paths[p][2] == mark]:
+            return max(marked, key=lambda p: (below[p], -paths[p][1], p))
+    return max((p for p in paths if paths[p][2] == "box" and below[p] > max(least, share * below.get(0, 0))), key=lambda p: (paths[p][1], below[p], p), default=0)
+
+
+def host_template(elements: list) -> dict:
+    """Slots of the article, one for each layout, and the pieces of template within them that have no slot."""
+    once = {e["path"]: e for e in elements if e["once"] and e["pages"] >= PIECE_PAGES}
+    classes = defaultdict(list)  # elements with equal occurrence vectors
+    for path, e in once.items():
+        classes[e["vector"]].append(path)
+    paths = {e["path"]: (e["parent"], e["depth"], e["kind"]) for e in elements if not e["outside"]}
+    changing = {p: e["chars"] / e["pages"] for e in elements if (p := e["path"]) in paths and not e["constant"]}
+
+    slots: list[int] = []
+
+    def lies_in(path: int, outer: list[int]) -> bool:
+        while path not in outer and path in paths and path:
+            path = paths[path][0]
+        return path in outer
+
+    usual = sum(e["chars"] for e in elements if e["path"] in changing) / max(e["pages"] for e in elements)  # text of a page
+    # Outer classes first: a layout's slot lies in what all of its pages have.
+    for vector in sorted(classes, key=lambda v: min(once[p]["depth"] for p in classes[v])):
+        own = [p for p in classes[vector] if p in paths]
+        if not own or any(lies_in(p, slots) for p in own):
+            continue
+        within = {p: x for p, x in paths.items() if lies_in(p, own)}
+        slot = best_slot(within | {0: (0, 0, "")}, changing, 0.9, usual / 2)
+        if slot and slot in once:
+            slots.append(slot)
+
+    def piece(path: int) -> int:
+        """The outermost element of the connected part of a class that a text belongs to."""
+        while path in paths and path and path not in once:
+            path = paths[path][0]
+        while path in once and path and once.get(paths[path][0], {"vector": None})["vector"] == once[path]["vector"]:
+            path = paths[path][0]
+        return path
+
+    texts = defaultdict(list)  # by piece: whether each of its texts is always the same
+    for e in elements:
+        if e["path"] in paths and e["chars"]:
+            texts[piece(e["path"])].append(e["path"] in once and e["constant"])
+    whole = {piece(slot) for slot in slots}
+    fixed = [top for top, same in texts.items() if top in once and top not in whole and len(same) > 1 and all(same) and lies_in(top, slots)]
+    return {"slots": slots, "fixed": fixed}
+
+
+def main_text(page: str, slots: frozenset[int] = frozenset(), fixed: frozenset[int] = frozenset()) -> str:
     """Text of the article of a page: blocks in page order, one to a line.
 
-    Pages without the host's slot, or of hosts without a template, are read
+    Pages without a slot of the host, or of hosts without a template, are read
     by their own markup.
     """
-    opened, texts = parse(page)
-    if not slot or slot not in opened:
-        own: Counter = Counter()
-        for path in opened:
-            own[path] += 0
-        for t in texts:
-            if not t.outside:
-                own[t.path] += len(t.text)
-        slot = article_slot({p: n for p, n in own.items() if n or p.rpartition(">")[2].split(".")[0] in ("article", "main")})
+    elements, texts = parse(page, fixed)
+    slot = next((e.path for e in elements if e.path in slots and not e.outside), None)
+    if slot is None:
+        own: defaultdict[int, float] = defaultdict(float)
+        for number, _, text in texts:
+            if not elements[number].outside:
+                own[elements[number].path] += len(text)
+        slot = best_slot({e.path: (elements[e.parent].path, e.depth, e.kind) for e in elements if not e.outside}, own, 0.7)
+    inside = []
+    for e in elements:  # parents come first
+        inside.append(e.path == slot or bool(inside) and inside[e.parent])
     blocks: dict[int, list[str]] = {}
-    for t in texts:
-        if not t.outside and within(t.path, slot) and t.path not in fixed:
-            blocks.setdefault(t.block, []).append(t.text)
+    for number, block, text in texts:
+        if inside[number] and not elements[number].outside:
+            blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 
 def page_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per page and element: how often it occurs, its own text's length and hash, and the hash of all text of the page."""
+    """A row per page and path: how often it occurs, its own text's length and hash, and the hash of all text of the page."""
+    names = [c.split()[0] for c in ELEMENTS.split(", ")]
+    types = [pa.string(), *[pa.int64()] * 3, pa.int32(), pa.string(), pa.int32(), *[pa.int64()] * 2, pa.bool_(), pa.int64()]
     for batch in batches:
         rows = []
         for host, number, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-            opened, texts = parse(page or "")
-            own, outside = defaultdict(list), {t.path: t.outside for t in texts}
-            for t in texts:
-                own[t.path].append(t.text)
-            whole = xxhash.xxh64_intdigest("".join(t.text for t in texts if not t.outside)) >> 1
-            for path, count in opened.items():
+            elements, texts = parse(page or "")
+            own = defaultdict(list)
+            for i, _, text in texts:
+                own[elements[i].path].append(text)
+            whole = xxhash.xxh64_intdigest("".join(text for i, _, text in texts if not elements[i].outside)) >> 1
+            first, times = {}, defaultdict(int)
+            for e in elements:
+                first.setdefault(e.path, e)
+                times[e.path] += 1
+            for path, e in first.items():
                 text = "".join(own.get(path, ())).strip()
-                rows.append((host, number, path, count, len(text), xxhash.xxh64_intdigest(text) >> 1, outside.get(path, False), whole))
-        columns = list(zip(*rows)) or [[]] * 8
-        types = [pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "page_id", "path", "count", "chars", "text", "outside", "whole"])
+                rows.append((host, number, path, elements[e.parent].path, e.depth, e.kind, times[path], len(text), xxhash.xxh64_intdigest(text) >> 1, e.outside, whole))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)], names)
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -244,29 +280,28 @@ def with_host(pages: DataFrame) -> DataFrame:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """One row per host: the article's slot and the elements with template text."""
-    elements = with_host(pages).select("host", "page_id", "html").mapInArrow(
-        page_elements, "host string, page_id bigint, path string, count int, chars bigint, text bigint, outside boolean, whole bigint"
-    )
+    """One row per host: the article's slots and the pieces of template within them."""
+    elements = with_host(pages).select("host", "page_id", "html").mapInArrow(page_elements, ELEMENTS)
     by_path = elements.groupBy("host", "path").agg(
+        F.min("parent").alias("parent"), F.min("depth").alias("depth"), F.max("kind").alias("kind"),
         F.count("*").alias("pages"),
-        (F.max("count") == 1).alias("once"),
+        # Stands for the occurrence vector: on which pages the element is, and how often.
+        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
+        (F.max("times") == 1).alias("once"),
         F.sum("chars").alias("chars"),
         # Copies of one article have all its elements in common, which makes none of them a template's.
         ((F.min("text") == F.max("text")) & (F.min("whole") < F.max("whole"))).alias("constant"),
-        F.max("outside").alias("outside"),
+        F.min("outside").alias("outside"),
     )
-    # Every page has a root element, so the commonest element tells the host's pages. Elements
-    # on under a hundredth of them are no template, which bounds what is gathered per host.
-    sizes = by_path.groupBy("host").agg(F.max("pages").alias("all_pages"))
-    element = F.struct("path", "pages", "once", "chars", "constant", "outside")
-    gathered = by_path.join(sizes, "host").where("pages >= 2 and pages * 100 >= all_pages").groupBy("host", "all_pages").agg(F.collect_list(element).alias("elements"))
+    # Paths are made of tags and names, so a host has no more than its templates have elements.
+    element = F.struct("path", "parent", "depth", "kind", "pages", "vector", "once", "chars", "constant", "outside")
+    gathered = by_path.where(F.col("pages") >= PIECE_PAGES).groupBy("host").agg(F.collect_list(element).alias("elements"))
 
-    @F.udf("struct<slot: string, fixed: array<string>>")
-    def template(found, pages):
-        return host_template(found, pages)
+    @F.udf("struct<slots: array<bigint>, fixed: array<bigint>>")
+    def template(found):
+        return host_template(found)
 
-    return gathered.select("host", template("elements", "all_pages").alias("template")).select("host", "template.*")
+    return gathered.select("host", template("elements").alias("template")).select("host", "template.*")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -280,11 +315,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "fixed")))
-            texts = [main_text(page, slot or "", tuple(fixed or ())) if page else "" for page, slot, fixed in rows]
+            rows = zip(*(batch.column(c).to_pylist() for c in ("html", "slots", "fixed")))
+            texts = [main_text(page, frozenset(slots or ()), frozenset(fixed or ())) if page else "" for page, slots, fixed in rows]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = with_host(pages).join(found, "host", "left").select("page_id", "url", "html", "slot", "fixed")
+    joined = with_host(pages).join(found, "host", "left").select("page_id", "url", "html", "slots", "fixed")
     return joined.mapInArrow(extract, "page_id bigint, url string, text string")
 
 

@@ -6,6 +6,7 @@ import base64
 import gzip
 import os
 import re
+import time
 from collections import Counter
 from urllib.parse import quote
 
@@ -13,7 +14,8 @@ import numpy as np
 import pytest
 
 from recolens.llm.bpe import decode_documents, encode_documents, tokenizer_file, vocabulary
-from recolens.llm.jaccard_join import jaccard_join, without_near_duplicates
+from recolens.llm import jaccard_join as joining
+from recolens.llm.jaccard_join import jaccard_join, runs_for, without_near_duplicates
 from recolens.llm.page_text import main_text, page_texts
 from recolens.llm.quality_rules import quality_rules, without_lines
 from recolens.llm.repeated_passages import remove_repeated_passages
@@ -88,6 +90,37 @@ def test_jaccard_join(documents, nothing, texts):
     assert jaccard_join(nothing).count() == 0
 
 
+def test_classes_without_link_counts_in_small_blocks(spark, monkeypatch):
+    """A large group over many blocks, a chain that only its middle holds together, and unlike texts."""
+    monkeypatch.setattr(joining, "BLOCK_SHINGLES", 4_000)
+    rng = np.random.default_rng(2)
+    draw = lambda n: [f"w{int(x)}" for x in rng.integers(0, 100_000, n)]
+    base, chain, texts = draw(300), draw(400), []
+    for i in range(150):
+        texts.append(base[:i] + [f"edit{i}"] + base[i + 1 :])
+    texts += [chain[at : at + 200] for at in range(0, 200, 10)] + [draw(100) for _ in range(50)] + [None]
+    rows = [(i, t and " ".join(t), 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (None, "no id", 1)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, component int")
+    classes = {r.doc_id: r.class_id for r in jaccard_join(documents).where("doc_id is not null").collect()}
+    kept = [r.doc_id for r in without_near_duplicates(documents).collect()]
+    assert kept.count(None) == 2 and {i for i in kept if i is not None} == {i for i, c in classes.items() if i == c}
+    assert len(set(classes.values())) == 1 + 1 + 50 + 1
+
+
+def test_recall_of_pairs_at_the_threshold(spark):
+    """Pairs just above 0.8 whose texts all share a passage, so that their buckets stay large."""
+    assert runs_for(0.5, 0.8) < runs_for(0.99, 0.8) < runs_for(0.999, 0.8) and runs_for(0.99, 0.95) < runs_for(0.99, 0.8)
+    rng = np.random.default_rng(3)
+    draw = lambda n: [f"w{int(x)}" for x in rng.integers(0, 10**9, n)]
+    passage, rows = draw(100), []
+    for i in range(400):
+        own, edits = draw(100), [4, 9]
+        other = [f"edit{i}-{k}" if k in edits else w for k, w in enumerate(own)]
+        rows += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + other + draw(8)))]
+    got = jaccard_join(spark.createDataFrame(rows, "doc_id bigint, text string")).where("n_links = 1").count()
+    assert got >= 0.99 * 800
+
+
 def test_quality_rules(spark, documents, nothing, texts):
     for r in quality_rules(documents).collect():
         text = texts[r.doc_id] or ""
@@ -233,7 +266,37 @@ def test_article_text_under_names_of_other_parts(body):
         '<div style="overflow:hidden">four</div>', '<div aria-hidden="false">five</div>', '<div data-id="menu">six</div>', "<div hidden>gone</div>",
     ]
     assert main_text(body.format("".join(parts))) == "one\ntwo\nthree\nfour\nfive\nsix"
-    assert main_text('<article><header><h1>Head</h1></header><p>text<div class="search">more</div></article>') == "Head\ntext\nmore"
+    assert main_text('<article><header><h1>Head</h1></header><p>text<div class="search">more</div></article>') == "Head\ntext"
+
+
+def test_comments_and_adverts_within_and_beside_the_article():
+    parts = '<div class="comments"><p>so true</div><div class="advert">buy</div><section id="related-work">kept</section>'
+    assert main_text(f"<article><h1>Head</h1><p>text{parts}</article>") == "Head\ntext\nkept"
+    comments = '<article class="comment"><p>a very long comment, longer than the article</article>' * 3
+    assert main_text(f'<main><article class="has-comments"><h1>Head</h1><p>text</article>{comments}</main>') == "Head\ntext"
+
+
+def test_text_that_all_articles_of_a_host_share_stays(spark):
+    byline = lambda i: f"<nav>menu</nav><article><h1>Head {i}</h1><p class=by>By Ann Lee<p>text {i}</article>"
+    notice = lambda i: f"<div class=top>Our site</div><div class=story><h1>Day {i}</h1><p>No trains today.</div>"
+    rows = [(i, f"https://a.example/{i}", byline(i)) for i in range(20)] + [(i, f"https://b.example/{i}", notice(i)) for i in range(20, 40)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Head {i}\nBy Ann Lee\ntext {i}" for i in range(20)} | {i: f"Day {i}\nNo trains today." for i in range(20, 40)}
+
+
+def test_two_layouts_of_one_host(spark):
+    news = lambda i: f"<div class=bar>All news</div><div class=story><h1>News {i}</h1><p>{'word ' * 30}{i}</div>"
+    shop = lambda i: f"<div class=bar>All news</div><div class=item><h1>Item {i}</h1><p>{'good ' * 30}{i}</div>"
+    rows = [(i, f"https://a.example/{i}", (news if i % 2 else shop)(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i].startswith(f"{'News' if i % 2 else 'Item'} {i}\n") for i in range(20))
+
+
+@pytest.mark.parametrize("page", ["<div>" * 20_000 + "text", "<div>" * 20_000 + "</p>" * 20_000 + "text", "<span class=ad>" * 20_000 + "<div>x</div>" * 20_000])
+def test_time_does_not_depend_on_nesting(page):
+    start = time.perf_counter()
+    main_text(page)
+    assert time.perf_counter() - start < 1.5
 
 
 def test_text_that_a_host_repeats_within_its_articles(spark):
