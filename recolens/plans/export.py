@@ -12,14 +12,16 @@ stores without atomic rename, put the root on a committer-backed store).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recolens.operators.keys import assert_unique_key
+from recolens.operators.keys import DuplicateKeyError, assert_unique_key
 from recolens.params import DatasetParams, as_date
 from recolens.plans.audience import channel_co_audience, edge_audience_lookups
 from recolens.plans.dataset import DATASET_COLUMNS, assemble, dataset_parts, enrich_edges, load_inputs
@@ -27,7 +29,7 @@ from recolens.plans.edges import EDGE_KEY, unchecked_edges
 from recolens.plans.leaning import channel_label_daily, channel_leaning
 from recolens.plans.shares import user_channel_shares
 from recolens.plans.stats import STATS_KEY, channel_daily_stats_unchecked
-from recolens.session import cut_lineage, fresh_dir
+from recolens.session import cut_lineage, fresh_dir, run_folder
 
 STAMP_FORMAT = "%Y%m%d-%H%M%S"
 
@@ -188,8 +190,14 @@ def export_dataset(
     Edges and daily statistics are stored once in the shared work folder, so
     the key checks and the final write read the stored rows instead of
     recomputing them, and a lost executor re-reads them instead of redoing
-    the joins and windows that made them.
+    the joins and windows that made them. They are deleted at the end, whether
+    the export succeeds or fails.
     """
+    with run_folder(spark, "export"):
+        return _export_dataset(spark, src, params, output_root, fmt, run_time)
+
+
+def _export_dataset(spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, output_root: str, fmt: str, run_time) -> str:
     edges = cut_lineage(
         unchecked_edges(src["related_videos"], src["videos"], src["categories"], params.start, params.end),
         "export-edges",
@@ -235,14 +243,12 @@ STAGES = ("edges", "shares", "co_audience", "leanings", "daily_stats")
 class StagedExport:
     """An export that keeps its intermediate tables so a stopped run can finish.
 
-    A run deletes only the stages it wrote itself; those left by an earlier,
-    stopped run stay in the work folder for its owner to remove.
-
-    Intermediate tables live under ``root/_work-<stamp>/<stage>``. A stage is
-    reused only if its folder carries the job-commit marker; otherwise it is
-    rebuilt (into a fresh folder renamed into place). After the snapshot is
-    published, a run that made the work folder deletes it. Rerunning with the same arguments
-    after a stop at any point gives the same single snapshot.
+    Intermediate tables live under ``root/_work-<stamp>/<stage>``, and a
+    marker file in that folder names the run by its arguments. A restart with
+    the same arguments is the same run: it reuses the stages that Spark's job
+    commit marked complete, writes the others, and publishes the same single
+    snapshot. Then the folder is deleted, and also if a key check fails, which
+    no restart could mend. A work folder without this run's marker is refused.
     """
 
     def __init__(self, spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, root: str, run_time, fmt="parquet"):
@@ -255,34 +261,40 @@ class StagedExport:
         self.run_time = run_time
         self.work = os.path.join(root, f"_work-{self.stamp}")
         self.target = os.path.join(root, self.stamp)
-        self.written: list[str] = []
+        digest = hashlib.sha256(repr((params, fmt, self.stamp)).encode()).hexdigest()
+        self.marker = os.path.join(self.work, f"_run-{digest[:16]}")
+
+    def start(self) -> None:
+        """Make the work folder this run's, or find that it already is."""
+        if path_exists(self.spark, self.marker):
+            return
+        if path_exists(self.spark, self.work):
+            raise FileExistsError(f"{self.work} belongs to an export with other arguments")
+        fs, marker = _fs(self.spark, self.marker)
+        fs.create(marker, False).close()
 
     def _stage(self, name: str, build) -> DataFrame:
-        path, tries = os.path.join(self.work, name), 1
-        while path_exists(self.spark, path) and not is_complete(self.spark, path):
-            tries += 1  # half a stage of an earlier run: leave it and use the next name
-            path = os.path.join(self.work, f"{name}-{tries}")
+        path = os.path.join(self.work, name)
         if not is_complete(self.spark, path):
-            tmp = os.path.join(self.work, f"_tmp-{name}-{uuid.uuid4().hex}")
-            build().write.option("compression", "zstd").mode("errorifexists").parquet(tmp)
-            rename(self.spark, tmp, path)
-            self.written.append(path)
+            build().write.option("compression", "zstd").mode("overwrite").parquet(path)
         df = self.spark.read.parquet(path)
         df.createOrReplaceTempView(f"staged_{name}")
         return df
 
     def run(self) -> str:
-        if path_exists(self.spark, self.target):
-            return self.target  # renamed into place as the last step, so it is whole
-        own = not path_exists(self.spark, self.work)
+        self.start()
         try:
-            path = self._publish()
-            for made in [self.work] if own else self.written:
-                remove_own(self.spark, made)
-            return path
+            # The snapshot is renamed into place as the last step, so if it is there it is whole.
+            with run_folder(self.spark, "export"):
+                path = self.target if path_exists(self.spark, self.target) else self._publish()
+        except DuplicateKeyError:
+            remove_own(self.spark, self.work)
+            raise
         finally:
             for name in STAGES:
                 self.spark.catalog.dropTempView(f"staged_{name}")
+        remove_own(self.spark, self.work)
+        return path
 
     def _publish(self) -> str:
         p, src = self.params, self.src
@@ -324,27 +336,26 @@ def _day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _marked(spark: SparkSession, table: str) -> dict[str, str]:
-    """The run whose rows count for each finished partition value (an ISO day, say): the latest that finished it."""
-    fs, p = _fs(spark, os.path.join(table, "_done"))
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-    return dict(name.split("@") for name in names)
+def stored_partitions(spark: SparkSession, table: str) -> set[str]:
+    """The partition values (ISO days, mostly) that a table has, those without rows included."""
+    fs, p = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return {unquote(name.partition("=")[2]) for name in names if "=" in name and not name.startswith((".", "_"))}
 
 
 def replace_partitions(df: DataFrame, table: str, column: str, values: list) -> None:
     """Make ``df`` the rows of exactly the given partitions of ``table``; one without rows becomes empty.
 
-    Every call writes a folder of its own and, once that is whole, marks its
-    partitions (days, mostly). Readers take each from the latest run that
-    marked it, so a stopped run changes nothing, and no earlier file is
-    touched.
+    Spark replaces each partition that has rows as a whole once all are
+    written. Any Parquet reader sees each row once.
     """
-    spark = df.sparkSession
-    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.where(F.col(column).isin(values)).write.mode("errorifexists").option("compression", "zstd").partitionBy(column).parquet(os.path.join(table, f"run={run}"))
-    fs, _ = _fs(spark, table)
+    spark, rows = df.sparkSession, df.where(F.col(column).isin(values))
+    rows = cut_lineage(rows, "partitions")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").partitionBy(column).parquet(table)
+    filled = {str(r[0]) for r in rows.select(column).distinct().collect()}
     for value in values:
-        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "_done", f"{value}@{run}")), False).close()
+        if str(value) not in filled:
+            spark.createDataFrame([], df.drop(column).schema).write.mode("overwrite").parquet(os.path.join(table, f"{column}={value}"))
 
 
 def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, first, last) -> None:
@@ -371,7 +382,7 @@ def refresh_dataset_days(spark: SparkSession, src: dict[str, DataFrame], params:
 
 
 def refresh_dataset_table(
-    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_run: int = 31, rerun: bool = False
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_run: int = 1, rerun: bool = False
 ) -> None:
     """Bring a stored dataset table up to date for [start, end], run by run.
 
@@ -380,16 +391,17 @@ def refresh_dataset_table(
     schedule finds one new day and writes that; longer runs only serve to
     fill a new table. The rows are the same for any length.
     """
-    done = {} if rerun else _marked(spark, table)
+    done = set() if rerun else stored_partitions(spark, table)
     todo = [d for d in _day_range(params.start, params.end) if d.isoformat() not in done]
     for chunk in _runs(todo, days_per_run):
-        refresh_dataset_days(spark, src, params, table, chunk[0], chunk[-1])
+        with run_folder(spark, "dataset-days"):
+            refresh_dataset_days(spark, src, params, table, chunk[0], chunk[-1])
 
 
 def dataset_daily_incremental_job(
     spark: SparkSession, root: str, table: str | None = None, days_per_run: int = 31, **kw
 ) -> DataFrame:
-    """Refresh the stored dataset table over the range, then read it back."""
+    """Fill or refresh the stored dataset table over the range, a month at a time, then read it back."""
     params, _ = _export_params(kw)
     table = table or fresh_dir(spark, "dataset-table")
     refresh_dataset_table(spark, load_inputs(spark, root), params, table, days_per_run)
@@ -407,19 +419,16 @@ def _runs(days: list[dt.date], size: int) -> list[list[dt.date]]:
     return out
 
 
-def read_partitions(spark: SparkSession, table: str, schema: T.StructType, column: str, first: str = "", last: str = "~") -> DataFrame:
-    """The rows of a table written by ``replace_partitions``, of the partitions named from first to last."""
-    current = [(value, run) for value, run in _marked(spark, table).items() if first <= value <= last]
-    paths = [os.path.join(table, f"run={run}", f"{column}={value}") for value, run in current]
-    paths = [p for p in paths if path_exists(spark, p)]  # a partition without rows has no folder
-    if not paths:
+def read_partitions(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table written by ``replace_partitions``, with its columns in the declared order."""
+    if not stored_partitions(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
 def read_day_table(spark: SparkSession, table: str, first, last, schema: T.StructType, day_col: str) -> DataFrame:
-    """The finished days from first to last of a table with one partition per day."""
-    return read_partitions(spark, table, schema, day_col, as_date(first).isoformat(), as_date(last).isoformat())
+    """The days from first to last of a table with one partition per day."""
+    return read_partitions(spark, table, schema).where(F.col(day_col).between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
 CO_AUDIENCE_SCHEMA = T.StructType(
@@ -433,25 +442,26 @@ CO_AUDIENCE_SCHEMA = T.StructType(
 
 
 def append_co_audience_days(
-    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_step: int = 16, rerun: bool = False
+    spark: SparkSession, src: dict[str, DataFrame], params: DatasetParams, table: str, days_per_step: int = 1, rerun: bool = False
 ) -> None:
     """Append each day's trailing-window co-audience to a day-partitioned table.
 
     Days d run from start to end in order, in steps of up to
     ``days_per_step`` days; a step writes the partitions creation_date =
-    d+offset of its days and then marks them done. A restart resumes at the
-    first day not marked done; ``rerun`` replaces finished days too. The
-    table is created on the first write.
+    d+offset of its days. A restart resumes at the first day without a
+    partition; ``rerun`` replaces finished days too. The table is created on
+    the first write, for which longer steps save time.
     """
-    done = {} if rerun else _marked(spark, table)
+    done = set() if rerun else stored_partitions(spark, table)
     shift = dt.timedelta(days=params.offset_days)
     todo = [d for d in _day_range(params.start, params.end) if (d + shift).isoformat() not in done]
     for chunk in _runs(todo, days_per_step):
         p = params.with_(start=chunk[0], end=chunk[-1])
-        shares = user_channel_shares(
-            src["user_urls"], src["resolved_urls"], src["videos"], p.share_first, p.share_last, p.host, p.param
-        )
-        replace_partitions(channel_co_audience(shares, p), table, "creation_date", [d + shift for d in chunk])
+        with run_folder(spark, "co-audience-days"):
+            shares = user_channel_shares(
+                src["user_urls"], src["resolved_urls"], src["videos"], p.share_first, p.share_last, p.host, p.param
+            )
+            replace_partitions(channel_co_audience(shares, p), table, "creation_date", [d + shift for d in chunk])
 
 
 def co_audience_daily_append_job(

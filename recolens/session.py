@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,9 +83,29 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_RUN_FOLDER: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path under the work root for one run of one job."""
-    return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """A new, unused path for one run of one job: in the folder of ``run_folder`` if there is one, else under the work root."""
+    return os.path.join(_RUN_FOLDER.get() or work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def run_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Keep all that is staged within the block in one new folder, and delete it at the end, after a failure too.
+
+    For jobs that store their result before they return: DataFrames that read
+    staged tables are of no use afterwards.
+    """
+    path = fresh_dir(spark, purpose)
+    token = _RUN_FOLDER.set(path)
+    try:
+        yield path
+    finally:
+        _RUN_FOLDER.reset(token)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:

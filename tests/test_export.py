@@ -25,6 +25,7 @@ from recolens.plans.export import (
     snapshot_name,
 )
 from recolens.plans.shares import user_channel_shares
+from recolens.session import work_root
 from tests import golden as g
 
 RUN = dt.datetime(2024, 2, 1, 6, 30, 5, tzinfo=dt.timezone.utc)
@@ -71,21 +72,44 @@ def test_export_equals_dataset(spark, scratch_dir):
     )
 
 
+def staged(spark) -> set[str]:
+    """What stands in the shared work folder."""
+    root = work_root(spark).removeprefix("file:")
+    return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+
+def test_exports_leave_only_the_snapshot(spark, scratch_dir):
+    before = staged(spark)
+    export_dataset(spark, g.sources(spark), g.PARAMS, scratch_dir, "parquet", RUN)
+    twice = g.sources(spark, videos=g.VIDEOS + [("v1", "2023-12-01", "A", "10")])
+    later = RUN + dt.timedelta(days=1)
+    with pytest.raises(DuplicateKeyError):
+        export_dataset(spark, twice, g.PARAMS, scratch_dir, "parquet", later)
+    with pytest.raises(DuplicateKeyError):
+        StagedExport(spark, twice, g.PARAMS, scratch_dir, later).run()
+    assert os.listdir(scratch_dir) == [snapshot_name(RUN)] and staged(spark) == before
+
+
 def test_staged_export_resumes_after_a_stop(spark, scratch_dir):
-    src = g.sources(spark)
+    src, before = g.sources(spark), staged(spark)
     stopped = StagedExport(spark, src, g.PARAMS, scratch_dir, RUN)
+    stopped.start()
     # a stop while the edges stage was being written: a partial file, no commit marker
     os.makedirs(os.path.join(stopped.work, "edges"))
     with open(os.path.join(stopped.work, "edges", "part-00000.parquet"), "wb") as fh:
         fh.write(b"partial")
-    assert snapshot_name(RUN) not in os.listdir(scratch_dir)
-    path = StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run()
-    # the half-written stage is not this run's to delete
-    assert sorted(os.listdir(scratch_dir)) == sorted([snapshot_name(RUN), os.path.basename(stopped.work)])
-    assert os.listdir(stopped.work) == ["edges"]
-    want = sorted(recommendation_dataset(src, g.PARAMS).collect(), key=str)
+    p = g.PARAMS
+    stopped._stage("shares", lambda: user_channel_shares(
+        src["user_urls"], src["resolved_urls"], src["videos"], p.share_first, p.share_last, p.host, p.param))
+    with pytest.raises(FileExistsError, match="other arguments"):
+        StagedExport(spark, src, p.with_(window_days=9), scratch_dir, RUN).run()
+    complete = g.sources(spark) | {"user_urls": src["user_urls"].where("false")}  # the finished stage is read, not its source
+    path = StagedExport(spark, complete, p, scratch_dir, RUN).run()
+    want = sorted(recommendation_dataset(src, p).collect(), key=str)
     assert sorted(read_snapshot(spark, path).collect(), key=str) == want
-    assert StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run() == path
+    assert StagedExport(spark, src, p, scratch_dir, RUN).run() == path
+    assert os.listdir(scratch_dir) == [snapshot_name(RUN)]
+    assert not {name for name in staged(spark) - before if name.startswith("export")}
 
 
 def test_staged_export_fails_the_same_way_on_every_restart(spark, scratch_dir):
@@ -93,23 +117,7 @@ def test_staged_export_fails_the_same_way_on_every_restart(spark, scratch_dir):
     for _ in range(2):
         with pytest.raises(DuplicateKeyError, match="channel_daily_stats"):
             StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run()
-    assert snapshot_name(RUN) not in os.listdir(scratch_dir)
-
-
-def test_staged_export_reuses_complete_stages(spark, scratch_dir):
-    src = g.sources(spark)
-    run = StagedExport(spark, src, g.PARAMS, scratch_dir, RUN)
-    p = g.PARAMS
-    run._stage("shares", lambda: user_channel_shares(
-        src["user_urls"], src["resolved_urls"], src["videos"], p.share_first, p.share_last, p.host, p.param))
-    path = StagedExport(spark, src, g.PARAMS, scratch_dir, RUN).run()
-    assert sorted(read_snapshot(spark, path).collect(), key=str) == sorted(
-        recommendation_dataset(src, g.PARAMS).collect(), key=str
-    )
-    assert os.listdir(run.work) == ["shares"]
-    later = RUN + dt.timedelta(days=1)
-    StagedExport(spark, src, g.PARAMS, scratch_dir, later).run()
-    assert set(os.listdir(scratch_dir)) == {snapshot_name(RUN), snapshot_name(later), os.path.basename(run.work)}
+    assert os.listdir(scratch_dir) == []
 
 
 def test_incremental_days_replace_only_themselves(spark, scratch_dir):
@@ -117,7 +125,7 @@ def test_incremental_days_replace_only_themselves(spark, scratch_dir):
     table = os.path.join(scratch_dir, "t")
     refresh_dataset_table(spark, src, g.PARAMS, table, days_per_run=1)
     refresh_dataset_days(spark, src, g.PARAMS, table, "2024-01-04", "2024-01-04")
-    back = read_day_table(spark, table, g.PARAMS.start, g.PARAMS.end, DATASET_SCHEMA, "recommendation_date")
+    back = spark.read.parquet(table).select(*DATASET_SCHEMA.names)  # as any other reader does
     assert sorted(back.collect(), key=str) == sorted(recommendation_dataset(src, g.PARAMS).collect(), key=str)
 
 
@@ -143,5 +151,5 @@ def test_co_audience_append_resumes(spark, scratch_dir):
     append_co_audience_days(spark, src, g.PARAMS, table, days_per_step=2, rerun=True)
     back = read_day_table(spark, table, g.PARAMS.label_first, g.PARAMS.label_last, CO_AUDIENCE_SCHEMA, "creation_date")
     assert {tuple(r) for r in back.collect()} == g.EXPECTED_CO_AUDIENCE
-    assert back.count() == len(g.EXPECTED_CO_AUDIENCE)
+    assert back.count() == spark.read.parquet(table).count() == len(g.EXPECTED_CO_AUDIENCE)
     assert channel_co_audience is not None
