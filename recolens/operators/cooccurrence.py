@@ -90,7 +90,7 @@ def active_intervals(
     )
 
 
-def _step_segments(events: DataFrame, keys: list[str], count_col: str) -> DataFrame:
+def step_segments(events: DataFrame, keys: list[str], count_col: str) -> DataFrame:
     """Turn (keys, day, delta) events into constant segments (keys, lo, hi, count).
 
     Events are summed per (keys, day) with map-side combining; the running
@@ -111,7 +111,7 @@ def _step_segments(events: DataFrame, keys: list[str], count_col: str) -> DataFr
     )
 
 
-def _interval_events(df: DataFrame, keys: list[str]) -> DataFrame:
+def interval_events(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(
         *keys,
         F.explode(
@@ -129,7 +129,7 @@ def distinct_count_segments(intervals: DataFrame, item: str, count_col: str = "c
     The members' intervals per item are disjoint, so counting overlapping
     intervals counts distinct members.
     """
-    return _step_segments(_interval_events(intervals, [item]), [item], count_col)
+    return step_segments(interval_events(intervals, [item]), [item], count_col)
 
 
 def interval_pairs(intervals: DataFrame, member: str, item: str, rows_per_block: int = 4096) -> DataFrame:
@@ -225,7 +225,7 @@ def pair_count_segments(
     else:
         overlaps = wanted_interval_pairs(intervals, member, item, pairs)
     keys = ["item_1", "item_2"]
-    return _step_segments(_interval_events(overlaps, keys), keys, count_col)
+    return step_segments(interval_events(overlaps, keys), keys, count_col)
 
 
 def segments_to_days(segments: DataFrame, keys: list[str], day_col: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,32 +44,3 @@ def join_null_sentinel(df: DataFrame, key: Column, dim: DataFrame, dim_key: str,
     null-safe equality.
     """
     return df.join(dim, F.coalesce(key, F.lit(sentinel)) == dim[dim_key], "inner")
-
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on: Mapping[str, str],
-    columns: Mapping[str, str],
-) -> DataFrame:
-    """Left join that adds ``columns`` (new name -> right column) by key.
-
-    ``on`` maps left key columns to right key columns. The right side must be
-    unique on its key, so no left row is ever multiplied; a missing match
-    gives NULL, never a default value.
-    """
-    r = right.select(
-        *[F.col(rk).alias(f"__k{i}") for i, rk in enumerate(on.values())],
-        *[F.col(src).alias(dst) for dst, src in columns.items()],
-    )
-    cond = None
-    for i, lk in enumerate(on.keys()):
-        c = left[lk] == r[f"__k{i}"]
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, "left")
-    return out.drop(*[f"__k{i}" for i in range(len(on))])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per distinct combination of ``cols``."""
-    return df.select(*cols).distinct()

@@ -139,19 +139,6 @@ def channel_pair_audience_job(
     return channel_pair_audience(shares_for(spark, root, p), first, last, as_of)
 
 
-def needed_triples(edges: DataFrame) -> DataFrame:
-    """Distinct (day, seed channel, recommended channel) with both channels known."""
-    return (
-        edges.where(F.col("seed_channel_id").isNotNull() & F.col("recommended_channel_id").isNotNull())
-        .select(
-            F.col("recommendation_date").alias("day"),
-            F.col("seed_channel_id").alias("c1"),
-            F.col("recommended_channel_id").alias("c2"),
-        )
-        .distinct()
-    )
-
-
 def audience_lookup_parts(edges: DataFrame, shares: DataFrame, params: DatasetParams) -> tuple[DataFrame, DataFrame]:
     """The audience facts the edges need, before they are attached to the triples.
 

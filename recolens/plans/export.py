@@ -340,7 +340,7 @@ def stored_partitions(spark: SparkSession, table: str) -> set[str]:
     """The partition values (ISO days, mostly) that a table has, those without rows included."""
     fs, p = _fs(spark, table)
     names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return {unquote(name.partition("=")[2]) for name in names if "=" in name and not name.startswith((".", "_"))}
+    return {unquote(name.partition("=")[2]) for name in names if "=" in name and not name.startswith(".")}
 
 
 def replace_partitions(df: DataFrame, table: str, column: str, values: list) -> None:
