@@ -47,6 +47,7 @@ COMPRESSED = re.compile("\x1f\x8b|x[\x01^\x9c\xda]")
 WIDE = re.compile("(?:[\x01-\x7f]\0(?:\0\0)?){13,}+[\x01-\x7f]?")  # ASCII as UTF-16 or UTF-32, of either byte order
 PART_BYTES = 1 << 20
 BORDERS = (b",", b"(", b")", b"[", b"]", b"<", b">", b"!", b"?", b"|", b"\0\0\0\0")  # no secret or encoded stretch holds these
+BETWEEN_WORDS = re.compile(rb".*[A-Za-z] (?=[A-Za-z])", re.S)  # nor a single space with a letter on either side
 
 FINDINGS = "doc_id bigint, findings array<struct<kind: string, start: int, end: int, layer: int>>"
 FINDING = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("layer", pa.int32())])
@@ -85,7 +86,9 @@ def inflated(data: bytes) -> Iterator[str]:
         size += len(piece)
         if size >= least:
             part = b"".join(pieces)
-            cut = 0 if COMPRESSED.match(part[:2].decode("latin-1")) else 1 + max(map(part.rfind, BORDERS))
+            tail = max(0, len(part) - PART_BYTES // 8)
+            words = BETWEEN_WORDS.match(part, tail)
+            cut = 0 if COMPRESSED.match(part[:2].decode("latin-1")) else max(words.end() if words else 0, 1 + max(map(part.rfind, BORDERS)))
             if cut:
                 yield part[:cut].decode("latin-1")
             pieces, size = [part[cut:]], len(part) - cut

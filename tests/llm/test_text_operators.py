@@ -19,7 +19,7 @@ from recolens.llm.jaccard_join import jaccard_join, runs_for, without_near_dupli
 from recolens.llm.page_text import main_text, page_texts
 from recolens.llm.quality_rules import quality_rules, without_lines
 from recolens.llm.repeated_passages import remove_repeated_passages
-from recolens.llm.secret_scan import mask, mask_secrets, scan, secret_scan
+from recolens.llm.secret_scan import inflated, mask, mask_secrets, scan, secret_scan
 from recolens.llm.source_mix import mix_sources, mixed_documents, permute, targets
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -219,6 +219,12 @@ def test_secrets_in_any_decoded_bytes():
             assert "assign" in [x[0] for x in scan(text)], (data[:40], text[:80])
 
 
+def test_compressed_words_come_in_bounded_parts():
+    words = b"plain words without marks " * 1_000_000
+    parts = list(inflated(gzip.compress(words + b"token = abcdefgh1234")))  # made up for this test
+    assert max(map(len, parts)) < 3_000_000 and "".join(parts).startswith("plain words") and "token = abcdefgh1234" in parts[-1]
+
+
 def test_source_mix(documents, nothing, texts):
     assert targets({"a": 10, "b": 10, None: 10}) == {"a": 5.0, "b": 10.0, None: 15.0}
     assert targets({"a": 100, "b": 1}) == {"b": 3.0, "a": 98.0}
