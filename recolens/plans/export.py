@@ -281,19 +281,28 @@ class StagedExport:
         df.createOrReplaceTempView(f"staged_{name}")
         return df
 
+    def clean_up(self) -> None:
+        """Delete the work folder if it is this run's, the marker last, so that a stop in between leaves it recognisable."""
+        if path_exists(self.spark, self.marker):
+            for name in STAGES:
+                remove_own(self.spark, os.path.join(self.work, name))
+            remove_own(self.spark, self.work)
+
     def run(self) -> str:
+        if path_exists(self.spark, self.target):  # renamed into place as the last step, so it is whole
+            self.clean_up()
+            return self.target
         self.start()
         try:
-            # The snapshot is renamed into place as the last step, so if it is there it is whole.
             with run_folder(self.spark, "export"):
-                path = self.target if path_exists(self.spark, self.target) else self._publish()
+                path = self._publish()
         except DuplicateKeyError:
-            remove_own(self.spark, self.work)
+            self.clean_up()
             raise
         finally:
             for name in STAGES:
                 self.spark.catalog.dropTempView(f"staged_{name}")
-        remove_own(self.spark, self.work)
+        self.clean_up()
         return path
 
     def _publish(self) -> str:
