@@ -59,6 +59,30 @@ def coordinated_sharing_job(
     return pairs.select("user_1", "user_2", "video_count", "user_1_videos", "user_2_videos")
 
 
+# ---------------------------------------------------------------- spreading
+
+
+def share_bursts(posts: DataFrame, minutes: int = 60) -> DataFrame:
+    """Runs of posts of one video in which each comes at most ``minutes`` after the one before.
+
+    ``posts`` has video_id, created_at, tweet_id and user_id. Posts in one slot
+    of that length belong together anyway, so only the slots of a video are put
+    in order, and their number doesn't grow with the number of posts.
+    """
+    length = minutes * 60_000_000
+    posts = posts.withColumn("slot", F.floor(F.unix_micros("created_at") / length))
+    slots = posts.groupBy("video_id", "slot").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    order = Window.partitionBy("video_id").orderBy("slot")
+    joins = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) <= length
+    slots = slots.withColumn("begins", F.when(F.coalesce(joins, F.lit(False)), None).otherwise(F.col("first")))
+    slots = slots.select("video_id", "slot", F.last("begins", ignorenulls=True).over(order).alias("burst_start"))
+    first = F.min(F.when(F.col("user_id").isNotNull(), F.struct("created_at", "user_id")))
+    return posts.join(slots, ["video_id", "slot"]).groupBy("video_id", "burst_start").agg(
+        F.max("created_at").alias("burst_end"), F.count_distinct("tweet_id").alias("post_count"),
+        F.count_distinct("user_id").alias("user_count"), first["user_id"].alias("first_user_id"),
+    )
+
+
 # ---------------------------------------------------------------- changing lists
 
 
