@@ -115,20 +115,36 @@ def learn(sample: np.ndarray, parts: int, k: int, recall: float) -> Router:
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id and embedding, in double precision, of the vectors that can be compared.
 
-    Null and zero vectors, those that hold nulls or non-finite values, and
-    those whose length is not the commonest one take no part.
+    Null and zero vectors and those that hold nulls or non-finite values take
+    no part.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and size(embedding) > 0")
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.where(~bad & F.exists("embedding", lambda x: x != 0))
-    length = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("embedding") == (length["length"] if length else 0))
+    return rows.where(~bad & F.exists("embedding", lambda x: x != 0))
 
 
 def matrix(column: pa.Array, rows: int) -> np.ndarray:
     return np.asarray(column.flatten(), float).reshape(rows, -1)
 
 
+def fitted(column: pa.Array, width: int) -> np.ndarray:
+    """Vectors of any length as rows of one width, cut or filled with zeros. Only the choice of parts looks at them."""
+    lengths = np.asarray(column.value_lengths())
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    x = np.zeros((len(lengths), width))
+    x[row[at < width], at[at < width]] = np.asarray(column.flatten(), float)[at < width]
+    return x
+
+
+def enough_parts(order: str, sizes: str, least: int, wanted: int) -> F.Column:
+    """The first ``least`` parts of a query's order, and as many more as it takes to hold the wanted number of vectors."""
+    start = F.struct(F.lit(0).cast("bigint").alias("held"), F.lit(0).alias("parts"))
+    visit = lambda so_far, part: F.struct((so_far["held"] + F.coalesce(F.col(sizes)[part], F.lit(0))).alias("held"), (so_far["parts"] + 1).alias("parts"))
+    needed = F.aggregate(order, start, lambda so_far, part: F.when(so_far["held"] < wanted, visit(so_far, part)).otherwise(so_far))["parts"]
+    return F.slice(order, F.lit(1), F.greatest(needed, F.lit(least)))
+
+
 def search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The k nearest vectors of each query within its cell, nearest first."""
     for cell in groups(batches, "cell"):
@@ -160,14 +176,17 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, recall: fl
     """The k nearest other vectors, by inner product, of each vector whose id is divisible by ``every``.
 
     Columns: query_id, rank (from 1, ties to the smaller id), vec_id and
-    score. At most ``sample`` vectors are used for learning; every vector is
-    indexed. Large parts are searched in blocks of about CELL vectors and as
-    many queries, so a vector that very many rows share is no special load.
+    score. Vectors are compared with those of their own length. At most
+    ``sample`` vectors, of the commonest length, are used for learning; every
+    vector is indexed. A query whose parts hold too few vectors visits more of
+    them. Large parts are searched in blocks of about CELL vectors and as many
+    queries, so a vector that very many rows share is no special load.
     """
-    rows = cut_lineage(usable(vectors), "vectors")
-    total = rows.count()
+    rows = cut_lineage(usable(vectors).withColumn("length", F.size("embedding")), "vectors")
+    common = rows.groupBy("length").count().orderBy(F.desc("count"), "length").first()
+    width, total = (common["length"], common["count"]) if common else (0, 0)
     # Only about twice the wanted number take part in the sort.
-    drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_007)) <= 1_000_000_007 * min(1.0, 2 * sample / max(1, total)))
+    drawn = rows.where(F.col("length") == width).where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_007)) <= 1_000_000_007 * min(1.0, 2 * sample / max(1, total)))
     learned = drawn.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
     parts = max(1, min(256, -(-total // part_size)))
     router = learn(matrix(learned, len(learned)), parts, k, recall) if len(learned) else Router(np.zeros((0, 1)), np.zeros(1), 1)
@@ -175,20 +194,25 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, recall: fl
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = router.order(matrix(batch.column("embedding"), batch.num_rows))[:, : router.visits].astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(order) + 1, dtype=np.int32) * order.shape[1]), pa.array(order.ravel()))
-                yield batch.append_column("parts", lists)
-
-    routed = cut_lineage(rows.mapInArrow(route, "vec_id bigint, embedding array<double>, parts array<int>"), "routed")
-    index = routed.select("vec_id", "embedding", F.col("parts")[0].alias("part"))
-    queries = routed.where(F.col("vec_id") % every == 0).select("vec_id", "embedding", F.explode("parts").alias("part"))
-    blocks = lambda side, name: side.groupBy("part").agg(F.ceil(F.count("*") / CELL).alias(name))
-    grid = blocks(index, "blocks").join(blocks(queries, "query_blocks"), "part")  # one row per part
+                order = router.order(fitted(batch.column("embedding"), width)).astype(np.int32)
+                n = np.where(np.asarray(batch.column("vec_id")) % every == 0, order.shape[1], 1)  # only queries need more than the first
+                ends = np.concatenate(([0], np.cumsum(n))).astype(np.int32)
+                yield batch.append_column("parts", pa.ListArray.from_arrays(pa.array(ends), pa.array(order[np.arange(order.shape[1]) < n[:, None]])))
+
+    routed = cut_lineage(rows.mapInArrow(route, "vec_id bigint, embedding array<double>, length int, parts array<int>"), "routed")
+    index = routed.select("vec_id", "embedding", "length", F.col("parts")[0].alias("part"))
+    sizes = index.groupBy("length", "part").agg(F.count("*").alias("n")).groupBy("length").agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("sizes"))
+    queries = routed.where(F.col("vec_id") % every == 0).join(sizes, "length")
+    # One more than wanted, as a query finds itself too.
+    queries = queries.select("vec_id", "embedding", "length", F.explode(enough_parts("parts", "sizes", router.visits, k + 1)).alias("part"))
+    place = ["part", "length"]
+    blocks = lambda side, name: side.groupBy(*place).agg(F.ceil(F.count("*") / CELL).alias(name))
+    grid = blocks(index, "blocks").join(blocks(queries, "query_blocks"), place)  # one row per part and length
     own, other = F.pmod(F.xxhash64("vec_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("query_blocks") - 1))
-    stored = index.join(grid, "part").select("vec_id", "embedding", F.lit(False).alias("asks"), "part", own.alias("block"), other.alias("query_block"))
+    stored = index.join(grid, place).select("vec_id", "embedding", F.lit(False).alias("asks"), *place, own.alias("block"), other.alias("query_block"))
     own, other = F.pmod(F.xxhash64("vec_id"), F.col("query_blocks")), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    asking = queries.join(grid, "part").select("vec_id", "embedding", F.lit(True).alias("asks"), "part", own.alias("query_block"), other.alias("block"))
-    cells = stored.unionByName(asking).select(F.xxhash64("part", "block", "query_block").alias("cell"), "vec_id", "asks", "embedding")
+    asking = queries.join(grid, place).select("vec_id", "embedding", F.lit(True).alias("asks"), *place, own.alias("query_block"), other.alias("block"))
+    cells = stored.unionByName(asking).select(F.xxhash64(*place, "block", "query_block").alias("cell"), "vec_id", "asks", "embedding")
     found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: search(b, k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

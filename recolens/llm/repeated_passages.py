@@ -7,7 +7,7 @@ times the corpus through the network, so they are compared in two steps:
 1. Every window has an anchor, the run of ANCHOR words in it with the lowest
    hash. Equal windows have equal anchors, and neighbouring windows mostly
    share one, so there are few. Windows whose anchor occurs once are unique.
-2. The remaining windows are hashed, and the earliest place of each is found.
+2. The remaining windows are hashed to 128 bits, and the earliest place of each is found.
    All others repeat it, and their words go.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolens.llm.tables import read_table
-from recolens.llm.textarrays import Words, word_blocks
+from recolens.llm.textarrays import Words, wide_windows, word_blocks
 from recolens.session import cut_lineage
 
 ANCHOR = 8
@@ -81,14 +81,14 @@ def run_windows(w: Words, runs: pa.Array) -> np.ndarray:
 
 
 def window_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window in the documents' runs."""
+    """Both halves of the hash, and the place, of every window in the documents' runs."""
     for batch in batches:
         for w in word_blocks(batch.column("text")):
             at = run_windows(w, batch.column("runs"))
-            hashes, _ = w.windows(length)
+            halves = [pa.array(h[at].view(np.int64)) for h in wide_windows(w, length)]
             text = w.row[at]
             ids = batch.column("doc_id")[w.rows].take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), ids, pa.array((at - w.first[text]).astype(np.int32))], ["window", "doc_id", "start"])
+            yield pa.RecordBatch.from_arrays([*halves, ids, pa.array((at - w.first[text]).astype(np.int32))], ["window", "check", "doc_id", "start"])
 
 
 def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -141,8 +141,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFram
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     joined = texts.repartition(partitions, "doc_id").join(suspect, "doc_id", "left")
     joined = joined.withColumn("runs", F.coalesce("runs", F.array().cast("array<bigint>")))
-    windows = joined.mapInArrow(partial(window_hashes, length=length), "window bigint, doc_id bigint, start int")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    windows = joined.mapInArrow(partial(window_hashes, length=length), "window bigint, check bigint, doc_id bigint, start int")
+    first = windows.groupBy("window", "check").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
     first = first.groupBy("doc_id").agg(F.collect_list("start").alias("first"))
     marked = joined.join(first, "doc_id", "left").withColumn("first", F.coalesce("first", F.array().cast("array<int>")))
     return marked.select("doc_id", "text", "runs", "first").mapInArrow(partial(cut, length=length), "doc_id bigint, n_words bigint, n_removed bigint, text string")

@@ -19,6 +19,7 @@ BLOCK_BYTES = 1_000_000
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
+_OTHER_BASE = np.uint64(0xD1342543DE82EF95)
 _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _POWERS = {"n": 0, "up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -61,16 +62,21 @@ class Words:
         """For each word, which text of the block holds it."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, n: int, base: np.uint64 = _BASE) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``n`` words, by the index of their first word, and which lie in one text."""
         total = max(0, len(self.hash) - n + 1)
         h = np.zeros(total, np.uint64)
         for i in range(n):
-            h = h * _BASE + self.hash[i : i + total]
+            h = h * base + self.hash[i : i + total]
         row = self.row
         return mix(h), row[:total] == row[n - 1 :] if total else np.zeros(0, bool)
 
 
+def wide_windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of all runs of ``n`` words: 128 bits, for telling windows apart in very large corpora."""
+    return w.windows(n)[0], w.windows(n, _OTHER_BASE)[0]
+
+
 def ranges_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each byte range of ``data``."""
     up, down = _powers(len(data) + 1)

@@ -72,6 +72,16 @@ def test_nearest_vectors(spark):
     assert few.count() == 4
 
 
+def test_vectors_of_every_length_find_as_many_neighbours_as_there_are(spark):
+    rng = np.random.default_rng(5)
+    x = {i: rng.normal(size=8 if i % 7 else 5 if i % 2 else 11) for i in range(1_200)}
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()] + [(1_300, [1.0])], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(vectors, every=5, k=60, part_size=50, recall=0.01).toPandas()
+    scores = [x[q] @ x[v] for q, v in zip(got.query_id, got.vec_id)]
+    assert np.allclose(got.score, scores)
+    assert got.groupby("query_id").size().to_dict() == {i: 60 for i in range(0, 1_200, 5)}
+
+
 def test_partitions_are_balanced_and_follow_the_graph():
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(4, 16)) * 5
