@@ -11,7 +11,7 @@ All label days are computed in one plan from the users' active intervals
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolens.operators.cooccurrence import (
@@ -302,11 +302,13 @@ def recommended_pair_audience_job(spark: SparkSession, root: str, **kw) -> DataF
 # ---------------------------------------------------------------- approximate
 
 
-def approx_channel_audience(shares: DataFrame, params: DatasetParams, lg_config_k: int = 16) -> DataFrame:
+def approx_channel_audience(shares: DataFrame, params: DatasetParams, lg_config_k: int = 16, block_days: int = 8) -> DataFrame:
     """Estimated distinct users per (label day, channel) from mergeable theta sketches.
 
-    One sketch per (channel, share day) is built map-side; each is merged
-    into the windows it belongs to. Memory and shuffle per key are bounded
+    One sketch per (channel, share day) is built map-side. The days of a block
+    are merged once, for all windows that hold the whole block; windows that
+    hold a part of it take its single days. So a 60-day window merges about
+    20 sketches instead of 60. Memory and shuffle per key are bounded
     by the sketch size, not by the audience, which matters for long windows
     and full-history audiences. A theta sketch keeps the smallest hashes, so
     its estimate does not depend on the order of the rows. With lg_config_k =
@@ -320,16 +322,21 @@ def approx_channel_audience(shares: DataFrame, params: DatasetParams, lg_config_
         .groupBy("channel_id", "creation_date")
         .agg(F.theta_sketch_agg("user_id", lg_config_k).alias("sketch"))
     )
-    spread = daily.select(
-        "channel_id",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("creation_date"), F.lit(params.label_first)),
-                F.least(F.date_add("creation_date", t - 1), F.lit(params.label_last)),
-            )
-        ).alias("label_day"),
-        "sketch",
-    )
+    first_day = F.date_from_unix_date((F.floor(F.unix_date("creation_date") / block_days) * block_days).cast("int"))
+    daily = cut_lineage(daily.withColumn("block", first_day), "daily-sketches")
+    blocks = daily.groupBy("channel_id", "block").agg(F.theta_union_agg("sketch", lg_config_k).alias("sketch"))
+    # A whole block lies in the windows labelled with its last day up to its first day + t - 1.
+    whole_from, whole_to = F.date_add("block", block_days - 1), F.date_add("block", t - 1)
+    last = F.date_add("creation_date", t - 1)
+
+    def in_windows(sketches: DataFrame, lo: Column, hi: Column) -> DataFrame:
+        lo, hi = F.greatest(lo, F.lit(params.label_first)), F.least(hi, F.lit(params.label_last))
+        return sketches.select("channel_id", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("label_day"), "sketch")
+
+    # Blocks longer than the window lie in none; a day met twice changes no union.
+    spread = in_windows(blocks, whole_from, whole_to)
+    spread = spread.union(in_windows(daily, F.col("creation_date"), F.least(F.date_sub(whole_from, 1), last)))
+    spread = spread.union(in_windows(daily, F.greatest(F.col("creation_date"), F.date_add(whole_to, 1)), last))
     return (
         spread.groupBy("label_day", "channel_id")
         .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_config_k)).cast("double").alias("user_count_estimate"))

@@ -222,14 +222,18 @@ def dropped_edges_report_job(spark: SparkSession, root: str, start="2019-10-20",
 
 
 def rank_gaps_job(spark: SparkSession, root: str) -> DataFrame:
-    """Shape of each (day, seed) list: size, highest rank, missing and repeated ranks."""
+    """Shape of each (day, seed) list: size, highest rank, missing and repeated ranks.
+
+    Rows are counted per rank first, so distinct ranks are just rows then and
+    the crawl isn't multiplied for several distinct counts.
+    """
     related = read_source(spark, root, "related_videos").where(F.col("relatedToVideoId").isNotNull())
-    g = related.groupBy(F.col("creation_date"), F.col("relatedToVideoId").alias("seed_video_id")).agg(
-        F.count(F.lit(1)).alias("row_count"),
+    ranks = related.groupBy("creation_date", F.col("relatedToVideoId").alias("seed_video_id"), "rank").agg(F.count(F.lit(1)).alias("n"))
+    g = ranks.groupBy("creation_date", "seed_video_id").agg(
+        F.sum("n").alias("row_count"),
         F.max("rank").alias("max_rank"),
-        F.count("rank").alias("ranked_rows"),
-        F.count_distinct("rank").alias("distinct_ranks"),
-        F.count_distinct(F.when(F.col("rank") >= 1, F.col("rank"))).alias("positive_ranks"),
+        F.coalesce(F.sum(F.when(F.col("rank").isNotNull(), F.col("n") - 1)), F.lit(0)).cast("long").alias("repeated_ranks"),
+        F.count(F.when(F.col("rank") >= 1, F.lit(1))).alias("positive_ranks"),
     )
     return g.select(
         "creation_date",
@@ -240,7 +244,7 @@ def rank_gaps_job(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit(0))
         .cast("long")
         .alias("missing_ranks"),
-        (F.col("ranked_rows") - F.col("distinct_ranks")).cast("long").alias("repeated_ranks"),
+        "repeated_ranks",
     )
 
 

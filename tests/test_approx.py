@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from recolens.params import DatasetParams
 from recolens.plans.audience import (
+    approx_channel_audience,
     approx_channel_audience_job,
     approx_co_audience_job,
+    channel_audience_size,
     channel_audience_size_job,
     channel_co_audience_job,
     channel_leaning_inferred_job,
 )
 from recolens.plans.edges import approx_most_recommended_videos_job, recommendation_edges_job, video_seed_counts
+from recolens.plans.shares import shares_for
 
 
 def test_approx_audience_keys_and_error(spark, data_dir):
@@ -26,6 +31,15 @@ def test_approx_audience_keys_and_error(spark, data_dir):
     assert again == est
 
 
+@pytest.mark.parametrize("window_days, block_days", [(1, 8), (5, 8), (8, 8), (9, 4), (30, 7)])
+def test_sketches_merged_in_blocks_cover_each_window(spark, data_dir, window_days, block_days):
+    root = os.path.join(data_dir, "sf0.001")
+    params = DatasetParams(start="2019-12-01", end="2019-12-20", window_days=window_days)
+    shares = shares_for(spark, root, params)
+    got = {(r[0], r[1]): r[2] for r in approx_channel_audience(shares, params, block_days=block_days).collect()}
+    assert got == {(r[0], r[1]): r[2] for r in channel_audience_size(shares, params).collect()}
+
+
 def test_approx_heavy_hitters(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     counts = video_seed_counts(recommendation_edges_job(spark, root)).collect()
