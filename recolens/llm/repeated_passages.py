@@ -26,6 +26,7 @@ from recolens.llm.textarrays import Words, wide_windows, word_blocks
 from recolens.session import cut_lineage
 
 ANCHOR = 8
+SHARE, PARTS = 2_000, 256
 
 
 def anchored_runs(w: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,6 +119,21 @@ def cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
 
+def with_repeated_anchor(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The runs whose anchor is in ``repeated`` (anchor, times), in any number of tasks for one anchor.
+
+    Anchors that hold over a SHARE-th of all repeated runs, of which there can
+    be no more than SHARE, are broadcast; their runs are dealt by document into PARTS parts.
+    """
+    total = repeated.agg(F.sum("times")).first()[0] or 0
+    common = repeated.where(F.col("times") > total / SHARE).select("anchor", F.lit(PARTS).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    dealt = runs.join(F.broadcast(common), "anchor", "left").select(*runs.columns, part)
+    parts = F.when(F.col("times") > total / SHARE, PARTS).otherwise(1)
+    wanted = repeated.select("anchor", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return dealt.join(wanted, ["anchor", "part"], "left_semi")
+
+
 def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFrame:
     """Every document without the words that stand in a repeated window of ``length`` words.
 
@@ -133,9 +149,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 20) -> DataFram
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text")
     runs = texts.mapInArrow(partial(anchors, length=length), "anchor bigint, doc_id bigint, start int, n int")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    repeated = cut_lineage(runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "anchor-counts")
     packed = (F.col("start").cast("bigint") * 64 + F.col("n")).alias("run")
-    suspect = cut_lineage(runs.join(repeated, "anchor", "left_semi").select("doc_id", packed).groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "repeated-anchors")
+    suspect = cut_lineage(with_repeated_anchor(runs, repeated).select("doc_id", packed).groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "repeated-anchors")
 
     # One exchange of the texts serves both the hashing and the cutting.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,7 @@ from recolens.llm import jaccard_join as joining
 from recolens.llm.jaccard_join import jaccard_join, runs_for, without_near_duplicates
 from recolens.llm.page_text import main_text, page_texts
 from recolens.llm.quality_rules import quality_rules, without_lines
+from recolens.llm import repeated_passages
 from recolens.llm.repeated_passages import remove_repeated_passages
 from recolens.llm.secret_scan import inflated, mask, mask_secrets, scan, secret_scan
 from recolens.llm.source_mix import mix_sources, mixed_documents, permute, targets
@@ -74,6 +75,15 @@ def test_repeated_passages(documents, nothing, texts):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_runs_of_common_and_rare_anchors(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARE", 3)
+    anchors = [1] * 50 + [2] * 2 + [3] + [4] * 5
+    runs = spark.createDataFrame([(a, i, 0, 1) for i, a in enumerate(anchors)], "anchor bigint, doc_id bigint, start int, n int")
+    repeated = runs.groupBy("anchor").count().withColumnRenamed("count", "times").where("times > 1")
+    got = sorted(r.doc_id for r in repeated_passages.with_repeated_anchor(runs, repeated).collect())
+    assert got == [i for i, a in enumerate(anchors) if a != 3]
+
+
 def test_jaccard_join(documents, nothing, texts):
     sets = []
     for text in texts:
