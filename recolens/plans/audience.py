@@ -11,6 +11,8 @@ All label days are computed in one plan from the users' active intervals
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -242,14 +244,29 @@ def recommended_pair_audience(edges: DataFrame, shares: DataFrame, params: Datas
     return pairs.unionByName(diagonal)
 
 
+def daily_sizes(segments: DataFrame, first: dt.date) -> DataFrame:
+    """(channel_id, sizes): each channel's audience on every day from ``first`` to its last segment, 0 between segments."""
+    listed = segments.groupBy("channel_id").agg(F.sort_array(F.collect_list(F.struct("lo", "hi", "user_count"))).alias("segments"))
+
+    def filled(segment, i):
+        gap = F.datediff(segment["lo"], F.coalesce(F.get("segments", i - 1)["hi"], F.date_sub(F.lit(first), 1))) - 1
+        days = F.datediff(segment["hi"], segment["lo"]) + 1
+        return F.concat(F.array_repeat(F.lit(0).cast("bigint"), gap), F.array_repeat(segment["user_count"].cast("bigint"), days))
+
+    return listed.select("channel_id", F.flatten(F.transform("segments", filled)).alias("sizes"))
+
+
 def audience_overlap_jaccard(shares: DataFrame, params: DatasetParams) -> DataFrame:
     """Jaccard overlap of the two audiences for every co-shared pair channel_1 < channel_2."""
     iv = cut_lineage(share_intervals(shares, params.label_first, params.label_last, params.window_days), "share-intervals")
-    sizes = segments_to_days(audience_segments(iv), ["channel_id"], "creation_date")
-    off = segments_to_days(co_audience_segments(iv), ["item_1", "item_2"], "creation_date")
-    u1 = sizes.select("creation_date", F.col("channel_id").alias("item_1"), F.col("user_count").alias("users_1"))
-    u2 = sizes.select("creation_date", F.col("channel_id").alias("item_2"), F.col("user_count").alias("users_2"))
-    x = off.join(u1, ["creation_date", "item_1"]).join(u2, ["creation_date", "item_2"])
+    sizes = cut_lineage(daily_sizes(audience_segments(iv), params.label_first), "daily-sizes")
+    x = co_audience_segments(iv)
+    for side in ("1", "2"):
+        # Only the sizes of the segment's own days go on to the next join.
+        days = F.slice("sizes", F.datediff("lo", F.lit(params.label_first)) + 1, F.datediff("hi", "lo") + 1)
+        x = x.join(sizes.withColumnRenamed("channel_id", f"item_{side}"), f"item_{side}").withColumn(f"users_{side}", days).drop("sizes")
+    day = F.explode(F.arrays_zip(F.sequence("lo", "hi").alias("creation_date"), "users_1", "users_2")).alias("day")
+    x = x.select("item_1", "item_2", "common_users_count", day).select("item_1", "item_2", "common_users_count", "day.*")
     return x.select(
         "creation_date",
         F.col("item_1").alias("channel_1"),
