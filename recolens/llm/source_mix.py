@@ -135,7 +135,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
 
     slot_rows = shards.repartition("shard", "source_number").withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)))
     slot_rows = slot_rows.withColumn("pass", F.expr("slot div blocks")).withColumn("block", block_of(F.col("slot") % F.col("blocks"), "blocks", "source_number", "pass"))
-    mixed = slot_rows.select("shard", "source_number", "slot", "pass", "block").join(pieces, ["source_number", "block"])
+    # The planner takes the slots for as small as the shards they are listed from; they grow with the documents.
+    mixed = slot_rows.select("shard", "source_number", "slot", "pass", "block").hint("merge").join(pieces, ["source_number", "block"])
     return placed, mixed
 
 

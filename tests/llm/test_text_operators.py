@@ -261,6 +261,11 @@ def test_source_mix(documents, nothing, texts):
     assert words == taken and mix_sources(nothing)[1].count() == 0
 
 
+def test_slots_of_the_mix_are_not_broadcast(documents):
+    plan = mix_sources(documents, block_words=16)[1]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[source_number#.*block#", plan)
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>T</title></head><body class="has-sidebar"><header>Top</header><div class="cookie-notice">We use</div>'
