@@ -7,8 +7,10 @@ channels and days, with repeats, NULL users and days outside the windows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from recolens.operators.cooccurrence import (
     segments_to_days,
 )
 from recolens.params import DatasetParams
-from recolens.plans.audience import channel_audience_size, channel_co_audience
+from recolens.plans.audience import channel_audience_size, channel_co_audience, top_co_audience_partners
 
 BASE = dt.date(2024, 1, 1)
 SCHEMA = "user_id string, channel_id string, creation_date date"
@@ -117,6 +119,30 @@ def test_heavy_member_is_split_and_exact(spark):
     assert diag.count() == sum(1 for k in brute_force(rows, p) if k[1] == k[2])
 
 
+@pytest.mark.parametrize("some", [False, True])
+def test_overlaps_are_dealt_by_pair_and_number(spark, some):
+    rows = _rows([("u1", "A", 1), ("u1", "B", 2), ("u2", "A", 2), ("u2", "B", 3)])
+    iv = active_intervals(_df(spark, rows), "user_id", "channel_id", "creation_date", BASE, BASE + dt.timedelta(days=4), 3)
+    wanted = spark.createDataFrame([("B", "A")], "item_1 string, item_2 string") if some else None
+    plan = pair_count_segments(iv, "user_id", "channel_id", wanted)._jdf.queryExecution().executedPlan().toString()
+    dealt = set(re.findall(r"hashpartitioning\((item_1#\w+, item_2#\w+.*?), \d+\)", plan))
+    assert any(re.fullmatch(r"item_1#\d+L, item_2#\d+L", keys) for keys in dealt)
+    assert not any("day#" in keys for keys in dealt)
+
+
+def test_best_partners_are_ranked_before_days_are_listed(spark):
+    rows = _rows([("u1", "A", 1), ("u1", "B", 2), ("u1", "C", 4), ("u2", "A", 2), ("u2", "C", 3), ("u3", "A", 3), ("u3", "C", 3), ("u3", "D", 6)])
+    p = DatasetParams(start=BASE + dt.timedelta(days=2), end=BASE + dt.timedelta(days=9), window_days=4)
+    top = top_co_audience_partners(_df(spark, rows), p, k=2)
+    counts = {k: n for k, n in brute_force(rows, p).items() if k[1] != k[2]}
+    expected = set()
+    for day, channel in {k[:2] for k in counts}:
+        best = sorted((-n, k[2]) for k, n in counts.items() if k[:2] == (day, channel))[:2]
+        expected |= {(day, channel, i + 1, partner, -n) for i, (n, partner) in enumerate(best)}
+    assert {tuple(r) for r in top.collect()} == expected
+    assert "hashpartitioning(creation_date" not in top._jdf.queryExecution().executedPlan().toString()
+
+
 def test_split_range_gives_same_rows(spark):
     rows = _rows([(u, c, k) for u in ["u1", "u2", "u3"] for c, k in [("A", 1), ("B", 4), ("C", 7), ("A", 9)]])
     whole = DatasetParams(start=BASE + dt.timedelta(days=3), end=BASE + dt.timedelta(days=10), window_days=4)
