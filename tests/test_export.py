@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -22,7 +23,9 @@ from recolens.plans.export import (
     read_snapshot,
     refresh_dataset_days,
     refresh_dataset_table,
+    replace_partitions,
     snapshot_name,
+    stored_partitions,
 )
 from recolens.plans.shares import user_channel_shares
 from recolens.session import work_root
@@ -153,3 +156,19 @@ def test_co_audience_append_resumes(spark, scratch_dir):
     assert {tuple(r) for r in back.collect()} == g.EXPECTED_CO_AUDIENCE
     assert back.count() == spark.read.parquet(table).count() == len(g.EXPECTED_CO_AUDIENCE)
     assert channel_co_audience is not None
+
+
+def test_replaced_partitions_are_computed_once_and_emptied(spark, scratch_dir):
+    table, computed = os.path.join(scratch_dir, "table"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 2)], "name string, part int")
+    replace_partitions(rows.mapInPandas(count, rows.schema), table, "part", [1, 2, 3])
+    assert computed.value == 3 and stored_partitions(spark, table) == {"1", "2", "3"}
+    assert not glob.glob(work_root(spark).removeprefix("file:") + "/partitions-*")
+    replace_partitions(rows.where("name = 'b'"), table, "part", [1, 2])
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("b", 2)]
