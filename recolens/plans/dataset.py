@@ -205,6 +205,8 @@ def recommendation_audience_job(spark: SparkSession, root: str, **kw) -> DataFra
     params = _p(**kw)
     src = load_inputs(spark, root)
     edges, shares, _, _ = dataset_parts(src, params)
+    # Read twice, for the pairs of channels and for the final join.
+    edges = cut_lineage(edges.select(*EDGE_KEY, "seed_channel_id", "recommended_channel_id"), "recommendation-edges")
     out = enrich_edges(edges, params, shares=shares)
     return out.select(*EDGE_KEY, *AUDIENCE_COLUMNS)
 

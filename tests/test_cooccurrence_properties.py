@@ -125,9 +125,10 @@ def test_overlaps_are_dealt_by_pair_and_number(spark, some):
     iv = active_intervals(_df(spark, rows), "user_id", "channel_id", "creation_date", BASE, BASE + dt.timedelta(days=4), 3)
     wanted = spark.createDataFrame([("B", "A")], "item_1 string, item_2 string") if some else None
     plan = pair_count_segments(iv, "user_id", "channel_id", wanted)._jdf.queryExecution().executedPlan().toString()
-    dealt = set(re.findall(r"hashpartitioning\((item_1#\w+, item_2#\w+.*?), \d+\)", plan))
-    assert any(re.fullmatch(r"item_1#\d+L, item_2#\d+L", keys) for keys in dealt)
-    assert not any("day#" in keys for keys in dealt)
+    dealt = set(re.findall(r"hashpartitioning\((.*?), \d+\)", plan))
+    assert any(re.fullmatch(r"block_1#\d+, block_2#\d+", keys) for keys in dealt)
+    # Overlaps are counted where their blocks meet: none is dealt again by its items or days.
+    assert not any(re.search(r"item_1#.*item_2#", keys) for keys in dealt)
 
 
 def test_best_partners_are_ranked_before_days_are_listed(spark):
