@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolens.llm.tables import read_table
+from recolens.llm.textarrays import few_rows
 
 #: Kind of secret, pattern, the group that must have a least length, and that length.
 KINDS = (
@@ -225,7 +226,7 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with their secrets masked in ``text``; nulls and all other columns stay as they are."""
 
     def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [text and mask(text, scan(text)) for text in batch.column("text").to_pylist()]
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

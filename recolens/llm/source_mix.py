@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolens.llm.tables import read_table
-from recolens.llm.textarrays import mix, word_blocks
+from recolens.llm.textarrays import few_rows, mix, word_blocks
 from recolens.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -163,10 +163,12 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """
     _, mixed = mix_sources(documents, **settings)
     taken = mixed.groupBy("doc_id", "pass").agg(F.collect_list(F.struct("from_word", "n_words")).alias("__pieces")).drop("pass")
-    joined = documents.where("text is not null").join(taken, "doc_id")
+    # Whole texts meet in as many tasks as the session has partitions: merged by size, a task would hold too many of them.
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = documents.where("text is not null").repartition(n, "doc_id").join(taken, "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             at, n = batch.schema.get_field_index("text"), batch.schema.get_field_index("n_chars")
             texts = [cut_pieces(*x) for x in zip(batch.column("text").to_pylist(), batch.column("__pieces").to_pylist())]
             batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

@@ -11,6 +11,7 @@ from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recolens.llm.bpe import decode_documents, encode_documents, tokenizer_file, vocabulary
@@ -22,6 +23,7 @@ from recolens.llm import repeated_passages
 from recolens.llm.repeated_passages import remove_repeated_passages
 from recolens.llm.secret_scan import inflated, mask, mask_secrets, scan, secret_scan
 from recolens.llm.source_mix import mix_sources, mixed_documents, permute, targets
+from recolens.llm.textarrays import few_rows
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -261,11 +263,22 @@ def test_source_mix(documents, nothing, texts):
     assert words == taken and mix_sources(nothing)[1].count() == 0
 
 
+def test_long_batches_are_worked_on_in_parts():
+    batch = pa.record_batch({"text": [f"made-up text {i}" for i in range(600)]})
+    parts = list(few_rows([batch]))
+    assert max(part.num_rows for part in parts) <= 256 and pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+
+
 def test_slots_of_the_mix_are_not_broadcast(documents):
     plan = mix_sources(documents, block_words=16)[1]._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin \[source_number#.*block#", plan)
 
 
+def test_texts_of_the_mix_are_not_merged_into_few_tasks(documents):
+    plan = mixed_documents(documents, block_words=16)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(doc_id#.*REPARTITION_BY_NUM", plan)
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>T</title></head><body class="has-sidebar"><header>Top</header><div class="cookie-notice">We use</div>'
