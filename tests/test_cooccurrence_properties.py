@@ -19,6 +19,7 @@ from recolens.operators.cooccurrence import (
     active_intervals,
     distinct_count_segments,
     pair_count_segments,
+    rows_for_blocks,
     wanted_interval_pairs,
     segments_to_days,
 )
@@ -119,6 +120,15 @@ def test_heavy_member_is_split_and_exact(spark):
     assert diag.count() == sum(1 for k in brute_force(rows, p) if k[1] == k[2])
 
 
+def test_members_send_overlaps_or_intervals_whichever_are_fewer(spark):
+    """Members with 3 and 100 items, dealt over 10 blocks: copying intervals to blocks takes 9 and 1000 rows, listing overlaps 3 and 4950."""
+    members = [(m, [(i % 10, i, 0, 5) for i in range(n)]) for m, n in ((1, 3), (2, 100))]
+    members = spark.createDataFrame(members, "member bigint, spans array<struct<block int, item bigint, lo int, hi int>>")
+    rows = rows_for_blocks(members.withColumn("spans", F.sort_array("spans")), 10)
+    assert rows.where("partner >= 0").count() == 3
+    assert rows.where("partner < 0").groupBy("member").count().collect() == [(2, 1000)]
+
+
 @pytest.mark.parametrize("some", [False, True])
 def test_overlaps_are_dealt_by_pair_and_number(spark, some):
     rows = _rows([("u1", "A", 1), ("u1", "B", 2), ("u2", "A", 2), ("u2", "B", 3)])
