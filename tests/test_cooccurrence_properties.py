@@ -19,6 +19,7 @@ from recolens.operators.cooccurrence import (
     active_intervals,
     distinct_count_segments,
     pair_count_segments,
+    pair_counts_on_days,
     rows_for_blocks,
     wanted_interval_pairs,
     segments_to_days,
@@ -141,6 +142,21 @@ def test_overlaps_are_dealt_by_pair_and_number(spark, some):
     assert not any(re.search(r"item_1#.*item_2#", keys) for keys in dealt)
 
 
+def test_asked_pairs_are_answered_where_they_are_counted(spark):
+    rows = _rows([(f"u{u}", f"c{c:02d}", 1 + (u * c) % 6) for u in range(12) for c in range(40) if (u + c) % 3])
+    p = DatasetParams(start=BASE + dt.timedelta(days=3), end=BASE + dt.timedelta(days=6), window_days=3)
+    iv = active_intervals(_df(spark, rows), "user_id", "channel_id", "creation_date", p.label_first, p.label_last, 3)
+    pairs = [("c01", "c02"), ("c02", "c01"), ("c30", "c07"), ("c05", "c05"), ("c05", "none"), (None, "c05"), ("c09", None)]
+    asked = [(BASE + dt.timedelta(days=d), *pair) for d in (0, 3, 5, 6, 9) for pair in pairs]
+    answers = pair_counts_on_days(iv, "user_id", "channel_id", spark.createDataFrame(asked, "day date, item_1 string, item_2 string"), rows_per_block=16)
+    counts = brute_force(rows, p)
+    assert {tuple(r) for r in answers.collect()} == {(*x, counts.get(x) if x[1] != x[2] else None) for x in asked}
+    assert not re.search(r"hashpartitioning\((day|item_)", answers._jdf.queryExecution().executedPlan().toString())
+    # Pairs of blocks in which no pair is asked for give none.
+    few = pair_count_segments(iv, "user_id", "channel_id", spark.createDataFrame(pairs[:2], "item_1 string, item_2 string"), rows_per_block=16)
+    assert {(r["item_1"], r["item_2"]) for r in few.collect()} == {("c01", "c02")}
+
+
 def test_best_partners_are_ranked_before_days_are_listed(spark):
     rows = _rows([("u1", "A", 1), ("u1", "B", 2), ("u1", "C", 4), ("u2", "A", 2), ("u2", "C", 3), ("u3", "A", 3), ("u3", "C", 3), ("u3", "D", 6)])
     p = DatasetParams(start=BASE + dt.timedelta(days=2), end=BASE + dt.timedelta(days=9), window_days=4)
