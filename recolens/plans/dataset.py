@@ -6,23 +6,22 @@ in the day's trailing window, both channels' leaning that day, and both
 channels' eight daily counter fields on that exact day. Enrichment never
 adds or removes an edge; a missing fact is NULL, never 0.
 
-Plan shape. Every enrichment depends only on (day, seed channel,
-recommended channel). The edges are reduced to those distinct triples
-(combined map-side, so a hot video or channel costs nothing extra), the
-triples get all 21 facts through joins on small keyed tables, and the
-result is joined back to the edges once, null-safe on the channels. The
-wide edge rows therefore cross the network once for enrichment instead of
-once per looked-up fact. Per-(day, channel) facts (leaning and statistics)
-are merged into one keyed table by a single grouped union.
+Plan shape. Leaning, statistics and audience size are facts of a (day,
+channel) and are merged into one keyed table by a single grouped union. Those
+of the recommended channel, with the common audience, are attached to the
+pairs of channels that the edges connect. Pairs and edges then meet by day and
+seed channel, where the seed channel's facts are, too. So the wide edge rows
+cross the network once, and those of one related list stay side by side, which
+keeps them small when compressed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recolens.params import DatasetParams
-from recolens.plans.audience import audience_lookup_parts, finish_audience_columns
+from recolens.plans.audience import edge_audience
 from recolens.plans.edges import EDGE_COLUMNS, EDGE_KEY, recommendation_edges
 from recolens.plans.leaning import channel_label_daily, channel_leaning
 from recolens.plans.shares import user_channel_shares
@@ -67,74 +66,61 @@ def channel_day_facts(
     return union.where(F.col("ch").isNotNull()).groupBy("day", "ch").agg(*[F.max(f).alias(f) for f, _ in fields])
 
 
-def triple_facts(
-    edges: DataFrame,
-    shares: DataFrame | None,
-    labels: DataFrame | None,
-    stats: DataFrame | None,
-    params: DatasetParams,
-    audience: DataFrame | None = None,
-) -> DataFrame:
-    """All enrichment columns per distinct (day, c1 = seed channel, c2 = recommended channel).
-
-    ``audience`` may hold precomputed audience lookups per triple (for
-    example a staged table); otherwise they are computed from ``shares``.
-    Audience sizes, labels and counters are all per (day, channel), so they
-    are merged into one table and joined once per side.
-    """
-    sizes = None
-    if audience is not None:
-        t = audience
-    else:
-        t, sizes = audience_lookup_parts(edges, shares, params)
-    if labels is not None or stats is not None or sizes is not None:
-        facts = channel_day_facts(labels, stats, sizes)
-        fact_cols = (
-            (["political_leaning"] if labels is not None else [])
-            + (STAT_FIELDS if stats is not None else [])
-            + (["user_count"] if sizes is not None else [])
-        )
-        for side, key in (("seed", "c1"), ("recommended", "c2")):
-            f = facts.select(
-                F.col("day"),
-                F.col("ch").alias(key),
-                *[F.col(c).alias(f"{side}_{c}") for c in fact_cols],
-            )
-            t = t.join(f, ["day", key], "left")
-    if sizes is not None:
-        t = finish_audience_columns(t)
-    return t
-
-
 def enrich_edges(
     edges: DataFrame,
     params: DatasetParams,
     shares: DataFrame | None = None,
     labels: DataFrame | None = None,
     stats: DataFrame | None = None,
-    audience: DataFrame | None = None,
+    audience: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Edges with the requested enrichments.
 
     Labels and counters alone are joined straight to the edges, once per
-    side, so the edges are read once. Audience counts depend on both channels
-    and are looked up per distinct triple, then joined back null-safe.
+    side, so the edges are read once. With audiences, which depend on both
+    channels, the edges are read several times and should be stored.
+    ``audience`` may hold the result of ``edge_audience`` (for example staged
+    tables); otherwise it is computed from ``shares``.
     """
+    values = (["political_leaning"] if labels is not None else []) + (STAT_FIELDS if stats is not None else [])
     if shares is None and audience is None:
         facts = channel_day_facts(labels, stats, None)
-        values = (["political_leaning"] if labels is not None else []) + (STAT_FIELDS if stats is not None else [])
         for side in ("seed", "recommended"):
             f = facts.select(F.col("day").alias("__day"), F.col("ch").alias("__ch"), *[F.col(c).alias(f"{side}_{c}") for c in values])
             on = (F.col("recommendation_date") == F.col("__day")) & (F.col(f"{side}_channel_id") == F.col("__ch"))
             edges = edges.join(f, on, "left").drop("__day", "__ch")
         return edges
-    facts = triple_facts(edges, shares, labels, stats, params, audience)
-    cond = (
-        (edges["recommendation_date"] == facts["day"])
-        & edges["seed_channel_id"].eqNullSafe(facts["c1"])
-        & edges["recommended_channel_id"].eqNullSafe(facts["c2"])
+    pairs, sizes = audience or edge_audience(edges, shares, params)
+    values = [*values, "user_count"]
+    facts = channel_day_facts(labels, stats, sizes).select("day", "ch", F.struct(*values).alias("facts"))
+    pairs = pairs.join(facts.withColumnRenamed("ch", "c2"), ["day", "c2"], "left")
+    return with_pair_facts(edges, pairs, facts, values)
+
+
+def with_pair_facts(edges: DataFrame, pairs: DataFrame, facts: DataFrame, values: list[str]) -> DataFrame:
+    """Edges with the facts of both channels and their common audience.
+
+    ``pairs`` (day, c1, c2, common, facts) has the recommended channel's facts
+    for edges between different channels, ``facts`` (day, ch, facts) those of
+    every channel. A channel recommending itself has its own audience as common
+    audience. Each pair is put before its edges, which take over what it holds;
+    a join by both channels would scatter the entries of a related list.
+    """
+    day, c1, c2 = "recommendation_date", "seed_channel_id", "recommended_channel_id"
+    found = pairs.select(F.col("day").alias(day), F.col("c1").alias(c1), F.col("c2").alias(c2), F.struct("common", "facts").alias("__pair"))
+    rows = edges.withColumn("__edge", F.lit(True)).unionByName(found, allowMissingColumns=True).repartition(day, c1)
+    before = Window.partitionBy(day, c1, c2).orderBy(F.col("__edge").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("__pair", F.first("__pair", ignorenulls=True).over(before)).where("__edge")
+    rows = rows.join(facts.select(F.col("day").alias(day), F.col("ch").alias(c1), F.col("facts").alias("__seed")), [day, c1], "left")
+    itself = F.col(c1) == F.col(c2)
+    recommended = F.when(itself, F.col("__seed")).otherwise(F.col("__pair.facts"))
+    common = F.when(itself, F.col("__seed.user_count")).otherwise(F.col("__pair.common"))
+    return rows.select(
+        *edges.columns,
+        *[F.col("__seed")[c].alias(f"seed_{c}") for c in values],
+        *[recommended[c].alias(f"recommended_{c}") for c in values],
+        common.alias("common_user_count"),
     )
-    return edges.join(facts, cond, "left").drop("day", "c1", "c2")
 
 
 def load_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -155,8 +141,8 @@ def dataset_parts(src: dict[str, DataFrame], params: DatasetParams):
 def recommendation_dataset(src: dict[str, DataFrame], params: DatasetParams) -> DataFrame:
     """The 31-column dataset from the seven source DataFrames.
 
-    The edges are read twice (for their distinct channel triples and for the
-    final join), so they are stored once in the shared work folder: the
+    The edges are read several times (for their pairs of channels and for
+    the result), so they are stored once in the shared work folder: the
     largest source table is scanned, joined and key-checked one time, and a
     lost executor re-reads the stored edges instead of redoing those joins.
     """
@@ -205,7 +191,7 @@ def recommendation_audience_job(spark: SparkSession, root: str, **kw) -> DataFra
     params = _p(**kw)
     src = load_inputs(spark, root)
     edges, shares, _, _ = dataset_parts(src, params)
-    # Read twice, for the pairs of channels and for the final join.
+    # Read several times, for the pairs of channels and for the result.
     edges = cut_lineage(edges.select(*EDGE_KEY, "seed_channel_id", "recommended_channel_id"), "recommendation-edges")
     out = enrich_edges(edges, params, shares=shares)
     return out.select(*EDGE_KEY, *AUDIENCE_COLUMNS)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recolens.plans.audience import channel_co_audience
-from recolens.plans.dataset import DATASET_COLUMNS, recommendation_dataset
+from recolens.plans.dataset import DATASET_COLUMNS, enrich_edges, recommendation_dataset
 from recolens.plans.edges import recommendation_edges
 from recolens.plans.leaning import channel_leaning
 from recolens.plans.shares import user_channel_shares
@@ -98,3 +98,16 @@ def test_offset_shifts_labels_not_lookups(spark):
         else:
             assert v == base[k]
         assert v[3:] == base[k][3:]
+
+
+def test_facts_of_unknown_own_and_repeated_channels(spark):
+    """Repeated edges stay, a channel's own audience is common to itself, and an unknown channel hides no facts of the other."""
+    d = g.D(2024, 1, 3)
+    ends = [("A", "B"), ("A", "B"), ("A", "A"), (None, "B"), (None, "B"), ("A", None), (None, None), ("B", "C")]
+    edges = spark.createDataFrame([(d, i, *x) for i, x in enumerate(ends)], "recommendation_date date, n int, seed_channel_id string, recommended_channel_id string")
+    pairs = spark.createDataFrame([(d, "A", "B", 2), (d, None, "B", None), (d, None, "B", None), (d, "B", "C", None)], "day date, c1 string, c2 string, common bigint")
+    sizes = spark.createDataFrame([(d, "A", 5), (d, "B", 3)], "day date, ch string, user_count bigint")
+    rows = enrich_edges(edges, g.PARAMS, audience=(pairs, sizes)).drop("recommendation_date", "seed_channel_id", "recommended_channel_id")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        (0, 5, 3, 2), (1, 5, 3, 2), (2, 5, 5, 5), (3, None, 3, None), (4, None, 3, None), (5, 5, None, None), (6, None, None, None), (7, 3, None, None),
+    ]

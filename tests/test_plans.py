@@ -78,3 +78,11 @@ def test_building_blocks_stay_in_the_jvm(spark, data_dir):
 def test_channel_facts_join_edges_that_are_read_once(spark, data_dir, job):
     logical = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("relatedToVideoId#") and len(re.findall(r"Relation \[[^\]]*relatedToVideoId", logical)) == 1
+
+
+def test_related_lists_stay_together_when_facts_are_attached(spark, data_dir):
+    """Edges are dealt by day and seed channel only; by both channels, the entries of a list would be scattered and take far more bytes."""
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(recommendation_dataset_job(spark, os.path.join(data_dir, "sf0.001"))))
+    dealt = {re.sub(r"#\d+", "", keys) for keys in dealt}
+    assert "recommendation_date, seed_channel_id" in dealt
+    assert not any(("seed_channel_id" in keys or "c1" in keys) and ("recommended_channel_id" in keys or "c2" in keys) for keys in dealt)
